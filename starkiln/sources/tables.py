@@ -160,17 +160,25 @@ class Warehouse:
             return self.read(table, layer)
         return self.spark.createDataFrame([], schema)
 
-    def write(self, table: str, df: DataFrame, layer: str = "gold") -> DataFrame:
+    def has_version(self, table: str, version: int, layer: str = "gold") -> bool:
+        """Whether version ``version`` of the table was completely written."""
+        return path_exists(self.spark, f"{self.table_root(table, layer)}/v{version:06d}/_SUCCESS")
+
+    def write(self, table: str, df: DataFrame, layer: str = "gold", version: int | None = None) -> DataFrame:
         """Store ``df`` as the table's next version, creating the table on first use.
 
         ``df`` may read the current version: the new data goes to a new
-        folder, and only a complete write is registered.
+        folder, and only a complete write is registered. An explicit
+        ``version`` (such as a stream's batch number) makes a retried write
+        replace its own unfinished attempt.
         """
         self.create_schemas()
         base = self.table_root(table, layer)
-        versions = [int(_VERSION.match(v).group(1)) for v in list_folders(self.spark, base) if _VERSION.match(v)]
-        location = f"{base}/v{(max(versions) + 1 if versions else 1):06d}"
-        df.write.mode("errorifexists").option("compression", "snappy").parquet(location)
+        if version is None:
+            versions = [int(_VERSION.match(v).group(1)) for v in list_folders(self.spark, base) if _VERSION.match(v)]
+            version = max(versions) + 1 if versions else 1
+        location = f"{base}/v{version:06d}"
+        df.write.mode("overwrite").option("compression", "snappy").parquet(location)
         name = self.name(table, layer)
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
