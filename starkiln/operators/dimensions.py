@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkiln.session import checkpoint_root
+
 from starkiln.operators.keys import DEFAULT_ROWS_PER_PARTITION, assign_dense_keys, next_key
 from starkiln.operators.members import latest_members
 from starkiln.schema import DimensionSpec
@@ -20,7 +22,10 @@ def scd1_dimension(incoming: DataFrame, stored: DataFrame, spec: DimensionSpec,
                    rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION) -> DataFrame:
     """The whole dimension after a Type 1 load of ``incoming`` sales rows into ``stored``."""
     nk, sk = spec.natural_key, spec.surrogate_key
-    members = latest_members(incoming, spec)
+    checkpoint_root(incoming.sparkSession)
+    # One row per member; materialised once because both the update join and
+    # the new-member numbering read it.
+    members = latest_members(incoming, spec).checkpoint(eager=True)
     stored = stored.select(*spec.columns)
 
     incoming_attrs = members.select(

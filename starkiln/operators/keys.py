@@ -36,15 +36,16 @@ def assign_dense_keys(members: DataFrame, natural_key: str, surrogate_key: str,
     ``members`` must hold each natural key once.
     """
     checkpoint_root(members.sparkSession)
-    total = members.count()
+    # Materialise the members once: counting, range sampling and numbering
+    # then read the checkpoint instead of recomputing the upstream plan.
+    base = members.checkpoint(eager=True)
+    total = base.count()
     if total == 0:
-        return members.withColumn(surrogate_key, F.lit(None).cast(T.LongType()))
+        return base.withColumn(surrogate_key, F.lit(None).cast(T.LongType()))
     parts = max(1, math.ceil(total / rows_per_partition))
-    ordered = (
-        members.repartitionByRange(parts, F.col(natural_key).asc())
-        .sortWithinPartitions(F.col(natural_key).asc())
-        .checkpoint(eager=True)
-    )
+    ranged = (base.repartition(1) if parts == 1
+              else base.repartitionByRange(parts, F.col(natural_key).asc()))
+    ordered = ranged.sortWithinPartitions(F.col(natural_key).asc()).checkpoint(eager=True)
     ids = ordered.withColumn("_mid", F.monotonically_increasing_id())
     pid = F.shiftright(F.col("_mid"), _ROW_BITS)
     sizes = dict(

@@ -113,14 +113,23 @@ def load_fact(wh: Warehouse, silver: DataFrame, spec: FactSpec = FACT_SALES,
 
 
 def seed_warehouse(wh: Warehouse, cursor_history: DataFrame | None = None,
-                   dimensions: dict[str, DataFrame] | None = None, spec: FactSpec = FACT_SALES) -> None:
-    """Adopt existing state: a cursor history and dimensions stored by earlier runs."""
+                   dimensions: dict[str, DataFrame | str] | None = None, spec: FactSpec = FACT_SALES) -> None:
+    """Adopt existing state: a cursor history and dimensions stored by earlier runs.
+
+    A dimension given as a path is registered in place (nothing is copied);
+    one given as a DataFrame is written as the table's first version.
+    """
     wh.create_schemas()
     if cursor_history is not None:
         cursor_store(wh).seed(cursor_history)
     for d in spec.dimensions:
-        if dimensions and d.name in dimensions:
-            wh.write(d.table, dimensions[d.name].select(*d.columns))
+        if not dimensions or d.name not in dimensions:
+            continue
+        stored = dimensions[d.name]
+        if isinstance(stored, str):
+            wh.adopt(d.table, stored)
+        else:
+            wh.write(d.table, stored.select(*d.columns))
 
 
 def create_warehouse(wh: Warehouse, spec: FactSpec = FACT_SALES) -> DataFrame:

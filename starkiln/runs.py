@@ -27,6 +27,10 @@ def _stored_dims(t: SourceTables) -> dict[str, DataFrame]:
     return {d.name: t.gold_dim(d.name) for d in FACT_SALES.dimensions}
 
 
+def _stored_dim_paths(t: SourceTables) -> dict[str, str]:
+    return {d.name: t.path(f"gold_dim_{d.name}") for d in FACT_SALES.dimensions}
+
+
 # -- silver and reports -------------------------------------------------------
 def branch_year_report(spark, source_dir):
     return silver.branch_year_report(silver.enrich(_src(spark, source_dir).car_sales))
@@ -197,7 +201,7 @@ def load_source_csv(spark, source_dir):
 # -- bronze and silver -----------------------------------------------------------
 def _seeded(spark, t: SourceTables, label: str, dims: bool = True) -> Warehouse:
     wh = Warehouse.scratch(spark, label)
-    jobs.seed_warehouse(wh, t.water_table, _stored_dims(t) if dims else None)
+    jobs.seed_warehouse(wh, t.water_table, _stored_dim_paths(t) if dims else None)
     return wh
 
 

@@ -187,6 +187,21 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
         return self.spark.table(name)
 
+    def adopt(self, table: str, path: str, layer: str = "gold") -> DataFrame:
+        """Register existing Parquet data at ``path`` as the table's current version.
+
+        Nothing is copied and ``path`` is never written: the next write of the
+        table goes to a new version folder under the warehouse root.
+        """
+        self.create_schemas()
+        name = self.name(table, layer)
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            self.spark.sql(f"REFRESH TABLE {name}")
+        else:
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        return self.spark.table(name)
+
     def create_empty(self, table: str, schema: T.StructType, layer: str = "gold") -> None:
         """Create the table with no rows unless it exists; safe to repeat."""
         if not self.exists(table, layer):
