@@ -55,8 +55,8 @@ def _forecast_branch(history: pd.DataFrame, last_month: int, horizon: int) -> pd
     """Forecast one branch's monthly units ``horizon`` months past ``last_month``.
 
     Months are counted as ``year * 12 + month - 1``; months without sales are
-    zeros. With two years of history: the last 12-month mean, a linear trend
-    from the year before, and additive seasonal offsets per calendar month;
+    zeros. With two years of history: a least-squares trend over the last
+    three years plus, per calendar month, the mean residual from that trend;
     with one year: the same month a year earlier; otherwise the mean of the
     last three months. Forecasts are never negative.
     """
@@ -66,18 +66,17 @@ def _forecast_branch(history: pd.DataFrame, last_month: int, horizon: int) -> pd
     series[history["m"].to_numpy() - first] = history["units"].to_numpy(dtype=float)
     n = len(series)
     months = np.arange(first, last_month + 1)
+    if n >= 24:
+        window = min(n, 36)
+        t, y = months[-window:].astype(float), series[-window:]
+        slope, intercept = np.polyfit(t, y, 1)
+        residual = y - (intercept + slope * t)
+        seasonal = {m: residual[(months[-window:] % 12) == m].mean() for m in range(12)}
     out = []
     for h in range(1, horizon + 1):
         target = last_month + h
         if n >= 24:
-            level = series[-12:].mean()
-            trend = (series[-12:].mean() - series[-24:-12].mean()) / 12.0
-            full_years = (n // 12) * 12
-            tail, tail_months = series[-full_years:], months[-full_years:]
-            yearly_mean = tail.reshape(-1, 12).mean(axis=1).repeat(12)
-            offsets = tail - yearly_mean
-            seasonal = offsets[(tail_months % 12) == (target % 12)].mean()
-            value = level + trend * (h + 5.5) + seasonal
+            value = intercept + slope * target + seasonal[target % 12]
         elif n >= 12:
             value = series[n - 12 + (h - 1) % 12]
         else:
