@@ -72,17 +72,29 @@ def _norm(v):
             return None
         if v.is_integer() and abs(v) < 2 ** 53:
             return int(v)
-        return float(f"{v:.9g}")
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(float(f"{v:.6g}") if isinstance(v, float) else v for v in row))
+
+
 def rows(df: pd.DataFrame, ordered: bool = False) -> list[tuple]:
     df = df.astype(object).where(pd.notna(df), None)
     out = [tuple(_norm(v) for v in r) for r in df.itertuples(index=False)]
-    return out if ordered else sorted(out, key=repr)
+    return out if ordered else sorted(out, key=_sort_key)
+
+
+def _same_value(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same(spark_df, expected: pd.DataFrame, ordered: bool = False) -> None:
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns)
-    assert rows(got, ordered) == rows(expected, ordered)
+    a, b = rows(got, ordered), rows(expected, ordered)
+    assert len(a) == len(b)
+    bad = [(x, y) for x, y in zip(a, b) if len(x) != len(y) or not all(map(_same_value, x, y))]
+    assert not bad, bad[:3]
