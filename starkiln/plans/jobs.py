@@ -108,7 +108,7 @@ def load_fact(wh: Warehouse, silver: DataFrame, spec: FactSpec = FACT_SALES,
     dims = {d.name: wh.read(d.table) for d in spec.dimensions}
     incoming = build_fact(silver, dims, spec, on_duplicate)
     if wh.exists(spec.table):
-        incoming = upsert_fact(wh.read(spec.table), incoming, spec)
+        incoming = upsert_fact(wh.read(spec.table), incoming, spec, unique=on_duplicate == "sum")
     return wh.write(spec.table, incoming.select(*spec.columns))
 
 

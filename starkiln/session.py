@@ -14,10 +14,18 @@ from pyspark.sql import SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions.
+# A side is broadcast only when its measured runtime size is under the
+# adaptive threshold; otherwise the join stays a sort-merge join. Start
+# with many shuffle partitions and let adaptive execution coalesce them
+# towards the advisory size.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "128MB",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
