@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -83,19 +84,51 @@ def ingest_bronze(source: DataFrame, wh: Warehouse, cursor_column: str = CURSOR_
     return IngestResult(label, low, high, rows, rows > 0 and commit)
 
 
-def rebuild_silver(wh: Warehouse) -> DataFrame:
-    """Overwrite silver with all of bronze plus the derived columns."""
-    return build_silver(bronze.read_all(wh.spark, wh.bronze_path), wh.silver_path)
+def rebuild_silver(wh: Warehouse, only_batches: list[str] | None = None) -> DataFrame:
+    """Silver from bronze plus the derived columns, partitioned by bronze batch.
+
+    By default every partition is rewritten from all of bronze; with
+    ``only_batches`` just those batches are (re)built.
+    """
+    landed = bronze.read_all(wh.spark, wh.bronze_path, with_batch=True)
+    return build_silver(landed, wh.silver_path, bronze.BATCH_COLUMN, only_batches)
+
+
+def _absorbed_path(wh: Warehouse) -> str:
+    return f"{wh.root}/state/gold_batches"
+
+
+def absorbed_batches(wh: Warehouse) -> set[str]:
+    """Bronze batches whose rows the gold tables already hold (incremental refreshes)."""
+    path = _absorbed_path(wh)
+    if not path_exists(wh.spark, path):
+        return set()
+    return {r[0] for r in wh.spark.read.parquet(path).select("batch").distinct().collect()}
+
+
+def _mark_absorbed(wh: Warehouse, labels: list[str]) -> None:
+    wh.spark.createDataFrame([(b,) for b in labels], "batch string").coalesce(1) \
+        .write.mode("append").parquet(_absorbed_path(wh))
+
+
+def load_dimension(wh: Warehouse, silver: DataFrame, d: DimensionSpec,
+                   rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION) -> DataFrame:
+    """Type 1 load of one dimension from ``silver``; returns the stored table."""
+    stored = wh.read_or_empty(d.table, dimension_schema(d))
+    return wh.write(d.table, scd1_dimension(silver, stored, d, rows_per_partition))
 
 
 def load_dimensions(wh: Warehouse, silver: DataFrame, spec: FactSpec = FACT_SALES,
                     rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION) -> dict[str, DataFrame]:
-    """Type 1 load of every dimension of ``spec`` from ``silver``; returns the stored tables."""
-    out = {}
-    for d in spec.dimensions:
-        stored = wh.read_or_empty(d.table, dimension_schema(d))
-        out[d.name] = wh.write(d.table, scd1_dimension(silver, stored, d, rows_per_partition))
-    return out
+    """Type 1 load of every dimension of ``spec`` from ``silver``; returns the stored tables.
+
+    The dimensions are independent, so their jobs are submitted from
+    separate driver threads and run side by side on the cluster.
+    """
+    with ThreadPoolExecutor(max_workers=len(spec.dimensions)) as pool:
+        futures = {d.name: pool.submit(load_dimension, wh, silver, d, rows_per_partition)
+                   for d in spec.dimensions}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def load_fact(wh: Warehouse, silver: DataFrame, spec: FactSpec = FACT_SALES,
@@ -158,15 +191,33 @@ def table_counts(wh: Warehouse, spec: FactSpec = FACT_SALES, include_layers: boo
 
 
 def refresh_warehouse(wh: Warehouse, source: DataFrame, spec: FactSpec = FACT_SALES,
-                      rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION) -> IngestResult:
+                      rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION,
+                      incremental: bool = False) -> IngestResult:
     """One refresh: ingest the new slice, rebuild silver, load dimensions, upsert the fact.
 
-    Gold is refreshed from all of silver even when the slice is empty.
+    By default silver is rebuilt from all of bronze and gold from all of
+    silver, even when the slice is empty, so any earlier crash is repaired.
+
+    ``incremental=True`` makes a refresh cost its new rows: silver and gold
+    take only the bronze batches gold has not absorbed yet (the new one, plus
+    any left behind by a crash); a batch is marked absorbed after the fact
+    write. Bronze batches cover disjoint cursor ranges and the cursor is part
+    of the fact key, so a batch's fact rows never meet another batch's;
+    re-applying a batch after a crash replaces its rows instead of adding to
+    them. With nothing pending, nothing is written.
     """
     result = ingest_bronze(source, wh)
-    silver = rebuild_silver(wh)
-    load_dimensions(wh, silver, spec, rows_per_partition)
-    load_fact(wh, silver, spec, "sum")
+    if not incremental:
+        silver = rebuild_silver(wh)
+        load_dimensions(wh, silver, spec, rows_per_partition)
+        load_fact(wh, silver, spec, "sum")
+        return result
+    pending = sorted(set(bronze.batch_labels(wh.spark, wh.bronze_path)) - absorbed_batches(wh))
+    if pending:
+        silver = rebuild_silver(wh, only_batches=pending)
+        load_dimensions(wh, silver, spec, rows_per_partition)
+        load_fact(wh, silver, spec, "sum")
+        _mark_absorbed(wh, pending)
     return result
 
 
@@ -174,7 +225,10 @@ def fact_with_natural_ids(wh: Warehouse, spec: FactSpec = FACT_SALES) -> DataFra
     """The stored fact with each key swapped back for its natural ID."""
     fact = wh.read(spec.table)
     for d in spec.dimensions:
-        dim = wh.read(d.table).select(d.surrogate_key, d.natural_key)
+        # One natural ID per key (the smallest), so a key stored under two
+        # IDs cannot multiply fact rows.
+        dim = (wh.read(d.table).where(F.col(d.surrogate_key).isNotNull())
+               .groupBy(d.surrogate_key).agg(F.min(d.natural_key).alias(d.natural_key)))
         fact = fact.join(dim, d.surrogate_key, "left")
     return fact.select(*spec.natural_keys, *spec.measures, spec.ratio[0])
 
@@ -223,5 +277,5 @@ def reconcile_fact_totals(sales: DataFrame, fact: DataFrame, dim_date: DataFrame
 __all__ = [
     "IngestResult", "ingest_bronze", "rebuild_silver", "load_dimensions", "load_fact", "seed_warehouse",
     "create_warehouse", "table_counts", "refresh_warehouse", "fact_with_natural_ids", "rerun_check", "scd1_dimension",
-    "load_csv_files", "reconcile_fact_totals",
+    "load_csv_files", "reconcile_fact_totals", "absorbed_batches", "load_dimension",
 ]

@@ -35,21 +35,46 @@ ORDER BY Year ASC NULLS FIRST, Total_Unit DESC NULLS LAST, BranchName ASC NULLS
 """
 
 
-def enrich(sales: DataFrame) -> DataFrame:
-    """The eleven sales columns plus ``model_category`` and ``RevenuePerUnit``."""
-    return sales.select(*SALES_COLUMNS).withColumns({
+def enrich(sales: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The eleven sales columns plus ``model_category`` and ``RevenuePerUnit``.
+
+    Columns named in ``keep`` are carried along after the derived ones.
+    """
+    derived = sales.select(*SALES_COLUMNS, *keep).withColumns({
         "model_category": model_category("Model_ID"),
         "RevenuePerUnit": revenue_per_unit("Revenue", "Units_Sold"),
     })
+    return derived.select(*SALES_COLUMNS, "model_category", "RevenuePerUnit", *keep)
 
 
-def build_silver(bronze: DataFrame, silver_path: str | None = None) -> DataFrame:
-    """Rebuild silver from all of bronze; when ``silver_path`` is given, overwrite it there."""
+def build_silver(bronze: DataFrame, silver_path: str | None = None, batch_column: str | None = None,
+                 only_batches: list[str] | None = None) -> DataFrame:
+    """Silver rows from bronze rows; when ``silver_path`` is given, store them there.
+
+    Without ``batch_column`` the whole folder is overwritten. With it, silver
+    is partitioned like bronze: ``only_batches`` rewrites just those batch
+    partitions (the bronze read is pruned to them), and otherwise every
+    partition is replaced. Returns the stored rows, read back, without the
+    batch column.
+    """
+    if only_batches is not None:
+        bronze = bronze.where(F.col(batch_column).isin(list(only_batches)))
     silver = enrich(bronze)
     if silver_path is None:
         return silver
-    overwrite_parquet(silver, silver_path)
-    return silver.sparkSession.read.parquet(silver_path)
+    if batch_column is not None:
+        silver = enrich(bronze, keep=(batch_column,))
+    if batch_column is None:
+        overwrite_parquet(silver, silver_path)
+        return silver.sparkSession.read.parquet(silver_path)
+    mode = "dynamic" if only_batches is not None else "static"
+    (silver
+     .write.mode("overwrite").option("partitionOverwriteMode", mode).option("compression", "snappy")
+     .partitionBy(batch_column).parquet(silver_path))
+    stored = silver.sparkSession.read.schema(silver.schema).option("basePath", silver_path).parquet(silver_path)
+    if only_batches is not None:
+        stored = stored.where(F.col(batch_column).isin(list(only_batches)))
+    return stored.drop(batch_column)
 
 
 def branch_year_report(silver: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starkiln.schema import SALES_SCHEMA
 from starkiln.sources.tables import list_folders, path_exists
@@ -35,7 +36,8 @@ def read_all(spark: SparkSession, bronze_path: str, with_batch: bool = False) ->
     if not path_exists(spark, bronze_path):
         empty = spark.createDataFrame([], SALES_SCHEMA)
         return empty.withColumn(BATCH_COLUMN, F.lit(None).cast("string")) if with_batch else empty
-    df = spark.read.option("basePath", bronze_path).parquet(bronze_path)
+    schema = T.StructType(SALES_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.StringType(), True)])
+    df = spark.read.schema(schema).option("basePath", bronze_path).parquet(bronze_path)
     return df if with_batch else df.drop(BATCH_COLUMN)
 
 
