@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.functions.columns import revenue_per_unit
 from starkiln.operators.members import key_lookup, latest_members
 from starkiln.operators.facts import resolve_star_keys
 from starkiln.schema import DIM_DEALER, FACT_SALES, DimensionSpec
@@ -157,8 +156,3 @@ def dim_change_preview(sales: DataFrame, stored: DataFrame, spec: DimensionSpec
         .select(spec.natural_key, spec.surrogate_key, F.col(attr).alias("old_name"), "new_name")
     )
 
-
-__all__ = [
-    "next_surrogate_keys", "dimension_key_audit", "orphan_members_report", "dealer_new_vs_existing",
-    "resolve_with_stored_keys", "dim_change_preview", "revenue_per_unit",
-]

@@ -273,9 +273,3 @@ def reconcile_fact_totals(sales: DataFrame, fact: DataFrame, dim_date: DataFrame
     return source.join(loaded, source[date.natural_key].eqNullSafe(loaded["_d"]), "left").select(
         date.natural_key, "source_revenue", "fact_revenue", "source_units", "fact_units")
 
-
-__all__ = [
-    "IngestResult", "ingest_bronze", "rebuild_silver", "load_dimensions", "load_fact", "seed_warehouse",
-    "create_warehouse", "table_counts", "refresh_warehouse", "fact_with_natural_ids", "rerun_check", "scd1_dimension",
-    "load_csv_files", "reconcile_fact_totals", "absorbed_batches", "load_dimension",
-]

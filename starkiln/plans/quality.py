@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starkiln.functions.columns import date_id_problem, strip_blanks
-from starkiln.operators.watermark import cursor_table, high_watermark
 from starkiln.schema import SALES_COLUMNS
 
 # Reference SQL: nulls and distinct values per column.
@@ -172,16 +171,3 @@ def branch_rename_history(sales: DataFrame) -> DataFrame:
     )
     names = F.count(F.lit(1)).over(Window.partitionBy("Branch_ID"))
     return per_name.withColumn("_names", names).where(F.col("_names") >= 2).drop("_names")
-
-
-# Reference SQL: the greatest day identifier of the source.
-HIGH_WATERMARK_SQL = "SELECT MAX(Date_ID) AS max_date FROM car_sales"
-
-# Reference SQL: the committed cursor.
-WATERMARK_READ_SQL = "SELECT MAX(last_load) AS last_load FROM water_table"
-
-__all__ = [
-    "column_null_profile", "date_id_quality", "repeated_sales_rows", "fact_key_collisions",
-    "distinct_branch_members", "dealer_name_variants", "branch_rename_history",
-    "high_watermark", "cursor_table",
-]

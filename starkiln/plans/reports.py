@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starkiln.functions.columns import model_category, revenue_per_unit
 
 
-def _sum_long(c: str) -> F.Column:
+def _bigint_sum(c: str) -> F.Column:
     return F.sum(c).cast("bigint")
 
 
@@ -32,7 +32,7 @@ def monthly_branch_revenue(sales: DataFrame) -> DataFrame:
     return (
         sales.where(F.col("Year").isNotNull() & F.col("Month").isNotNull())
         .groupBy("Branch_ID", "Year", "Month")
-        .agg(_sum_long("Revenue").alias("revenue"), _sum_long("Units_Sold").alias("units"),
+        .agg(_bigint_sum("Revenue").alias("revenue"), _bigint_sum("Units_Sold").alias("units"),
              F.count(F.lit(1)).alias("sale_lines"))
     )
 
@@ -59,7 +59,7 @@ def category_year_sales(sales: DataFrame) -> DataFrame:
         .agg(F.sum("Units_Sold").alias("u"), F.sum("Revenue").alias("r"), F.count(F.lit(1)).alias("n"))
     )
     return per_model.groupBy("model_category", "Year").agg(
-        _sum_long("u").alias("units"), _sum_long("r").alias("revenue"),
+        _bigint_sum("u").alias("units"), _bigint_sum("r").alias("revenue"),
         F.count("Model_ID").alias("models"), F.sum("n").cast("bigint").alias("sale_lines"),
     )
 
@@ -86,7 +86,7 @@ def top_dealers_per_branch(sales: DataFrame, k: int = 10) -> DataFrame:
     pairs = (
         sales.where(F.col("Branch_ID").isNotNull() & F.col("Dealer_ID").isNotNull())
         .groupBy("Branch_ID", "Dealer_ID")
-        .agg(_sum_long("Revenue").alias("revenue"))
+        .agg(_bigint_sum("Revenue").alias("revenue"))
         .where(F.col("revenue").isNotNull())
     )
     w = Window.partitionBy("Branch_ID").orderBy(F.col("revenue").desc(), F.col("Dealer_ID").asc())
@@ -135,7 +135,7 @@ def branch_revenue_share(sales: DataFrame) -> DataFrame:
     per_branch = (
         sales.where(F.col("Year").isNotNull())
         .groupBy("Year", "Branch_ID")
-        .agg(_sum_long("Revenue").alias("revenue"))
+        .agg(_bigint_sum("Revenue").alias("revenue"))
     )
     total = F.sum("revenue").over(Window.partitionBy("Year"))
     return per_branch.withColumn(
@@ -161,7 +161,7 @@ def branch_running_revenue(sales: DataFrame) -> DataFrame:
     monthly = (
         sales.where(F.col("Year").isNotNull() & F.col("Month").isNotNull())
         .groupBy("Branch_ID", "Year", "Month")
-        .agg(_sum_long("Revenue").alias("revenue"))
+        .agg(_bigint_sum("Revenue").alias("revenue"))
     )
     w = (Window.partitionBy("Branch_ID").orderBy("Year", "Month")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -190,7 +190,7 @@ def revenue_yoy_by_branch(sales: DataFrame) -> DataFrame:
     yearly = (
         sales.where(F.col("Branch_ID").isNotNull() & F.col("Year").isNotNull())
         .groupBy("Branch_ID", "Year")
-        .agg(_sum_long("Revenue").alias("revenue"))
+        .agg(_bigint_sum("Revenue").alias("revenue"))
     )
     w = Window.partitionBy("Branch_ID").orderBy("Year").rangeBetween(-1, -1)
     prev = F.sum("revenue").over(w).cast("bigint")
@@ -223,8 +223,8 @@ def dealer_summary(sales: DataFrame) -> DataFrame:
     )
     return per_branch.groupBy("Dealer_ID").agg(
         F.min("f").alias("first_date"), F.max("l").alias("last_date"),
-        F.sum("n").cast("bigint").alias("sale_lines"), _sum_long("u").alias("units"),
-        _sum_long("r").alias("revenue"), F.count("Branch_ID").alias("branches"),
+        F.sum("n").cast("bigint").alias("sale_lines"), _bigint_sum("u").alias("units"),
+        _bigint_sum("r").alias("revenue"), F.count("Branch_ID").alias("branches"),
     )
 
 
@@ -243,7 +243,7 @@ def revenue_rollup(sales: DataFrame) -> DataFrame:
     rolled = (
         sales.where(F.col("Year").isNotNull() & F.col("Month").isNotNull() & F.col("Branch_ID").isNotNull())
         .rollup("Year", "Month", "Branch_ID")
-        .agg(_sum_long("Revenue").alias("revenue"), F.count(F.lit(1)).alias("sale_lines"),
+        .agg(_bigint_sum("Revenue").alias("revenue"), F.count(F.lit(1)).alias("sale_lines"),
              F.grouping_id("Year", "Month", "Branch_ID").alias("_gid"))
     )
     return rolled.select(
@@ -261,7 +261,7 @@ MONTHLY_UNITS_PIVOT_SQL = "SELECT Branch_ID, Year, " + ", ".join(
 def monthly_units_pivot(sales: DataFrame) -> DataFrame:
     """Units per branch and year with one column per calendar month (m01 to m12)."""
     months = [
-        _sum_long(F.when(F.col("Month") == m, F.col("Units_Sold"))).alias(f"m{m:02d}") for m in range(1, 13)
+        _bigint_sum(F.when(F.col("Month") == m, F.col("Units_Sold"))).alias(f"m{m:02d}") for m in range(1, 13)
     ]
     return sales.where(F.col("Year").isNotNull()).groupBy("Branch_ID", "Year").agg(*months)
 

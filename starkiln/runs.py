@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkiln.operators.dimensions import scd1_dimension
 from starkiln.operators.watermark import cursor_table, high_watermark
 from starkiln.plans import approx, audits, insights, jobs, quality, reports, silver
 from starkiln.schema import FACT_SALES, SALES_COLUMNS
@@ -241,7 +242,7 @@ def _load_dimension(spark, source_dir, name: str) -> DataFrame:
     spec = next(d for d in FACT_SALES.dimensions if d.name == name)
     enriched = silver.enrich(t.car_sales)
     stored = wh.read(spec.table)
-    return wh.write(spec.table, jobs.scd1_dimension(enriched, stored, spec))
+    return wh.write(spec.table, scd1_dimension(enriched, stored, spec))
 
 
 def load_dim_branch(spark, source_dir):

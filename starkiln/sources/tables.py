@@ -207,7 +207,3 @@ class Warehouse:
         if not self.exists(table, layer):
             self.write(table, self.spark.createDataFrame([], schema), layer)
 
-
-def project_columns(df: DataFrame, columns) -> DataFrame:
-    """Select ``columns`` by name in the given order."""
-    return df.select(*[F.col(c) for c in columns])

@@ -7,6 +7,7 @@ repeated keys, so these runs exercise the null and duplicate semantics.
 import pytest
 
 from starkiln import runs
+from starkiln.operators import watermark
 from starkiln.plans import audits, quality, reference_sql, reports, silver
 from tests.conftest import assert_same, duck
 
@@ -32,8 +33,8 @@ CASES = {
     "distinct_members": (runs.distinct_members, quality.DISTINCT_MEMBERS_SQL),
     "dealer_name_variants": (runs.dealer_name_variants, quality.DEALER_NAME_VARIANTS_SQL),
     "branch_rename_history": (runs.branch_rename_history, quality.BRANCH_RENAME_HISTORY_SQL),
-    "high_watermark": (runs.high_watermark_of_sales, quality.HIGH_WATERMARK_SQL),
-    "watermark_read": (runs.watermark_read, quality.WATERMARK_READ_SQL),
+    "high_watermark": (runs.high_watermark_of_sales, watermark.HIGH_WATERMARK_SQL),
+    "watermark_read": (runs.watermark_read, watermark.WATERMARK_READ_SQL),
     "next_surrogate_keys": (runs.next_surrogate_keys, audits.NEXT_SURROGATE_KEYS_SQL),
     "dimension_key_audit": (runs.dimension_key_audit, audits.DIMENSION_KEY_AUDIT_SQL),
     "orphan_members_report": (runs.orphan_members_report, audits.ORPHAN_MEMBERS_REPORT_SQL),
