@@ -308,3 +308,32 @@ def revenue_per_unit_by_model(sales: DataFrame) -> DataFrame:
         .agg(F.count("_rpu").alias("priced_lines"), F.min("_rpu").alias("min_rpu"),
              F.max("_rpu").alias("max_rpu"), F.avg("_rpu").alias("avg_rpu"))
     )
+
+
+# Reference SQL: dealers of each first-purchase-year cohort still buying in later years.
+DEALER_COHORT_RETENTION_SQL = """
+WITH dy AS (SELECT DISTINCT Dealer_ID, Year FROM car_sales WHERE Dealer_ID IS NOT NULL AND Year IS NOT NULL),
+     c AS (SELECT Dealer_ID, MIN(Year) AS cohort_year FROM dy GROUP BY Dealer_ID),
+     sizes AS (SELECT cohort_year, COUNT(*) AS cohort_size FROM c GROUP BY cohort_year)
+SELECT c.cohort_year, dy.Year, COUNT(*) AS active_dealers, s.cohort_size,
+       CAST(COUNT(*) AS DOUBLE) / s.cohort_size AS retention
+FROM dy JOIN c ON dy.Dealer_ID = c.Dealer_ID JOIN sizes s ON s.cohort_year = c.cohort_year
+GROUP BY c.cohort_year, dy.Year, s.cohort_size
+"""
+
+
+def dealer_cohort_retention(sales: DataFrame) -> DataFrame:
+    """Per first-purchase year (cohort) and calendar year: active dealers and the share of the cohort.
+
+    Sales are reduced to distinct (dealer, year) pairs first, so the window
+    that finds each dealer's first year sees at most one row per year.
+    """
+    pairs = (sales.where(F.col("Dealer_ID").isNotNull() & F.col("Year").isNotNull())
+             .select("Dealer_ID", "Year").distinct())
+    cohorts = pairs.withColumn("cohort_year", F.min("Year").over(Window.partitionBy("Dealer_ID")))
+    active = cohorts.groupBy("cohort_year", "Year").agg(F.count(F.lit(1)).alias("active_dealers"))
+    sizes = (cohorts.where(F.col("Year") == F.col("cohort_year"))
+             .groupBy("cohort_year").agg(F.count(F.lit(1)).alias("cohort_size")))
+    return active.join(sizes, "cohort_year").select(
+        "cohort_year", "Year", "active_dealers", "cohort_size",
+        (F.col("active_dealers") / F.col("cohort_size")).alias("retention"))

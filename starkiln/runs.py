@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starkiln.operators.dimensions import scd1_dimension
 from starkiln.operators.watermark import cursor_table, high_watermark
-from starkiln.plans import approx, audits, insights, jobs, quality, reports, silver
+from starkiln.plans import approx, audits, insights, jobs, quality, reports, silver, star
 from starkiln.schema import FACT_SALES, SALES_COLUMNS
 from starkiln.sources import bronze, csv_lines
 from starkiln.sources.tables import SourceTables, Warehouse
@@ -81,6 +81,10 @@ def preview_latest_sales(spark, source_dir):
     return reports.preview_latest_sales(_src(spark, source_dir).car_sales)
 
 
+def dealer_cohort_retention(spark, source_dir):
+    return reports.dealer_cohort_retention(_src(spark, source_dir).car_sales)
+
+
 def revenue_per_unit_by_model(spark, source_dir):
     return reports.revenue_per_unit_by_model(_src(spark, source_dir).car_sales)
 
@@ -282,6 +286,12 @@ def fact_totals_reconciliation(spark, source_dir):
     return jobs.reconcile_fact_totals(_src(spark, source_dir).car_sales, fact, wh.read("dim_date"))
 
 
+def star_branch_year_revenue(spark, source_dir):
+    """Load dimensions and fact from all sales rows, then report revenue per branch and year from the star."""
+    wh, fact = _fact_load(spark, source_dir, "sum")
+    return star.branch_year_revenue(fact, wh.read("dim_branch"), wh.read("dim_date"))
+
+
 def refresh_warehouse(spark, source_dir):
     t = _src(spark, source_dir)
     wh = _seeded(spark, t, "refresh")

@@ -8,7 +8,7 @@ import pytest
 
 from starkiln import runs
 from starkiln.operators import watermark
-from starkiln.plans import audits, quality, reference_sql, reports, silver
+from starkiln.plans import audits, quality, reference_sql, reports, silver, star
 from tests.conftest import assert_same, duck
 
 CASES = {
@@ -26,6 +26,8 @@ CASES = {
     "monthly_units_pivot": (runs.monthly_units_pivot, reports.MONTHLY_UNITS_PIVOT_SQL),
     "preview_latest_sales": (runs.preview_latest_sales, reports.PREVIEW_LATEST_SALES_SQL),
     "revenue_per_unit_by_model": (runs.revenue_per_unit_by_model, reports.REVENUE_PER_UNIT_BY_MODEL_SQL),
+    "dealer_cohort_retention": (runs.dealer_cohort_retention, reports.DEALER_COHORT_RETENTION_SQL),
+    "star_branch_year_revenue": (runs.star_branch_year_revenue, star.STAR_BRANCH_YEAR_REVENUE_SQL),
     "column_null_profile": (runs.column_null_profile, quality.COLUMN_NULL_PROFILE_SQL),
     "date_id_quality": (runs.date_id_quality, quality.DATE_ID_QUALITY_SQL),
     "repeated_sales_rows": (runs.repeated_sales_rows, quality.REPEATED_SALES_ROWS_SQL),
