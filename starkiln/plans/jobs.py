@@ -77,7 +77,7 @@ def ingest_bronze(source: DataFrame, wh: Warehouse, cursor_column: str = CURSOR_
         return IngestResult(label, low, high, 0, False)
     batch = slice_rows(source.select(*SALES_COLUMNS), cursor_column, low, high)
     bronze.write_batch(batch, wh.bronze_path, label)
-    part = f"{wh.bronze_path}/{bronze.BATCH_COLUMN}={label}"
+    part = bronze.batch_path(wh.bronze_path, label)
     rows = wh.spark.read.parquet(part).count() if path_exists(wh.spark, part) else 0
     if rows > 0 and commit:
         cursors.commit(high)

@@ -1,9 +1,10 @@
 """The bronze layer: extracted batches landed unchanged as snappy Parquet.
 
-Each batch is its own partition (``batch=<label>``), labelled by the cursor
-it started from. Writing uses dynamic partition overwrite, so rerunning a
-batch whose cursor was never committed replaces it instead of appending it
-twice; other batches are untouched.
+Each batch is its own partition folder (``batch=<label>``), labelled by the
+cursor it started from. A batch is written straight into its folder with
+overwrite, so rerunning a batch whose cursor was never committed replaces it
+instead of appending it twice, other batches are untouched, and the write
+needs neither a sort by partition nor a staging rename.
 """
 
 from __future__ import annotations
@@ -22,15 +23,17 @@ FIRST_BATCH = "initial"
 def write_batch(df: DataFrame, bronze_path: str, label: str) -> None:
     """Land ``df`` as the bronze partition ``label``, replacing an earlier copy of it."""
     (
-        df.withColumn(BATCH_COLUMN, F.lit(label))
+        df.drop(BATCH_COLUMN)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(bronze_path)
+        .parquet(batch_path(bronze_path, label))
     )
 
 
+def batch_path(bronze_path: str, label: str) -> str:
+    return f"{bronze_path}/{BATCH_COLUMN}={label}"
+
+
 def read_all(spark: SparkSession, bronze_path: str, with_batch: bool = False) -> DataFrame:
     """All bronze batches; empty sales rows before the first landing."""
     if not path_exists(spark, bronze_path):

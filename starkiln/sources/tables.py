@@ -23,18 +23,41 @@ from pyspark.sql import types as T
 from starkiln.session import fresh_work_folder
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small input stored as one file or row group is read by one task, and
+    every narrow step after it stays there. Large inputs already split into
+    many partitions and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 class SourceTables:
-    """Lazy readers for the Parquet tables in one folder."""
+    """Lazy readers for the Parquet tables in one folder.
+
+    ``spread_small`` (on by default) spreads the raw-line table over the
+    cluster's cores when its scan has fewer partitions than that: parsing
+    every line is the costly part there, while the typed tables feed
+    aggregations whose map-side step is cheap enough in fewer tasks.
+    """
+
+    LARGE = ("csv_drops",)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, spread_small: bool = True):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.spread_small = spread_small
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        df = self.spark.read.parquet(self.path(name))
+        return spread(df) if self.spread_small and name in self.LARGE else df
 
     @property
     def car_sales(self) -> DataFrame:
