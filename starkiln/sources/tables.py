@@ -7,12 +7,15 @@ tables by name in the session catalog.
 Without a table format that supports ``MERGE``, every gold write goes to a
 new version folder and the catalog entry is then pointed at it, so a failed
 write leaves the previous version in place and readers never see half a
-table. The version folders carry a ``_SUCCESS`` marker; a new session
-re-registers the newest complete version.
+table. A version counts only once its ``_COMMITTED`` marker exists; the
+marker is written after the data and holds the version's metadata (such as
+the last micro-batch a stream applied). A new session re-registers the
+newest committed version.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass, field
 
@@ -95,7 +98,27 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create (or replace) a small text file through the cluster's file system."""
+    fs, hpath = _hadoop_fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _hadoop_fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 _VERSION = re.compile(r"^v(\d{6})$")
+COMMIT_MARKER = "_COMMITTED"
 
 
 @dataclass
@@ -157,9 +180,23 @@ class Warehouse:
         base = self.table_root(table, layer)
         return [
             v for v in list_folders(self.spark, base)
-            if _VERSION.match(v) and path_exists(self.spark, f"{base}/{v}/_SUCCESS")
+            if _VERSION.match(v) and path_exists(self.spark, f"{base}/{v}/{COMMIT_MARKER}")
         ]
 
+    def location(self, table: str, layer: str = "gold") -> str:
+        """Folder of the table's current version."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table, layer)}").collect()
+        return next(r.data_type for r in rows if r.col_name == "Location")
+
+    def meta(self, table: str, layer: str = "gold") -> dict:
+        """Metadata stored with the table's current version ({} for adopted data)."""
+        if not self.exists(table, layer):
+            return {}
+        marker = f"{self.location(table, layer)}/{COMMIT_MARKER}"
+        if not path_exists(self.spark, marker):
+            return {}
+        return json.loads(read_text(self.spark, marker)).get("meta", {})
+
     def _reattach(self, table: str, layer: str) -> bool:
         """Register the newest complete version left by an earlier session."""
         versions = self._complete_versions(table, layer)
@@ -183,25 +220,24 @@ class Warehouse:
             return self.read(table, layer)
         return self.spark.createDataFrame([], schema)
 
-    def has_version(self, table: str, version: int, layer: str = "gold") -> bool:
-        """Whether version ``version`` of the table was completely written."""
-        return path_exists(self.spark, f"{self.table_root(table, layer)}/v{version:06d}/_SUCCESS")
-
-    def write(self, table: str, df: DataFrame, layer: str = "gold", version: int | None = None) -> DataFrame:
+    def write(self, table: str, df: DataFrame, layer: str = "gold", meta: dict | None = None) -> DataFrame:
         """Store ``df`` as the table's next version, creating the table on first use.
 
         ``df`` may read the current version: the new data goes to a new
-        folder, and only a complete write is registered. An explicit
-        ``version`` (such as a stream's batch number) makes a retried write
-        replace its own unfinished attempt.
+        folder (a folder left by a failed attempt is never reused), the commit
+        marker is written once the data is complete, and only then is the
+        catalog entry switched. ``meta`` is merged into the metadata carried
+        forward from the current version.
         """
         self.create_schemas()
+        carried = self.meta(table, layer)
         base = self.table_root(table, layer)
-        if version is None:
-            versions = [int(_VERSION.match(v).group(1)) for v in list_folders(self.spark, base) if _VERSION.match(v)]
-            version = max(versions) + 1 if versions else 1
+        versions = [int(_VERSION.match(v).group(1)) for v in list_folders(self.spark, base) if _VERSION.match(v)]
+        version = max(versions) + 1 if versions else 1
         location = f"{base}/v{version:06d}"
-        df.write.mode("overwrite").option("compression", "snappy").parquet(location)
+        df.write.mode("errorifexists").option("compression", "snappy").parquet(location)
+        write_text(self.spark, f"{location}/{COMMIT_MARKER}",
+                   json.dumps({"version": version, "meta": {**carried, **(meta or {})}}))
         name = self.name(table, layer)
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
