@@ -41,5 +41,6 @@ def scd1_dimension(incoming: DataFrame, stored: DataFrame, spec: DimensionSpec,
         stored.where(F.col(nk).isNotNull()).select(nk), nk, "left_anti"
     )
     start = next_key(stored, sk)
-    added = assign_dense_keys(new_members, nk, sk, start, rows_per_partition)
+    # The members are checkpointed above, so the new ones are cheap to recompute.
+    added = assign_dense_keys(new_members, nk, sk, start, rows_per_partition, materialize=False)
     return updated.unionByName(added.select(*spec.columns))

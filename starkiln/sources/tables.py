@@ -133,6 +133,8 @@ class Warehouse:
     root: str
     prefix: str = ""
     layers: tuple[str, ...] = field(default=("bronze", "silver", "gold"))
+    _schemas_ready: bool = field(default=False, init=False, repr=False)
+    _locations: dict = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
@@ -165,11 +167,14 @@ class Warehouse:
     # -- catalog ------------------------------------------------------------
     def create_schemas(self) -> None:
         """Create the layer schemas; safe to repeat."""
+        if self._schemas_ready:
+            return
         for layer in self.layers:
             self.spark.sql(
                 f"CREATE SCHEMA IF NOT EXISTS {self.schema(layer)} "
                 f"LOCATION '{self.root}/{layer}/_schema'"
             )
+        self._schemas_ready = True
 
     def exists(self, table: str, layer: str = "gold") -> bool:
         if self.spark.catalog.tableExists(self.name(table, layer)):
@@ -185,8 +190,11 @@ class Warehouse:
 
     def location(self, table: str, layer: str = "gold") -> str:
         """Folder of the table's current version."""
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table, layer)}").collect()
-        return next(r.data_type for r in rows if r.col_name == "Location")
+        name = self.name(table, layer)
+        if name not in self._locations:
+            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+            self._locations[name] = next(r.data_type for r in rows if r.col_name == "Location")
+        return self._locations[name]
 
     def meta(self, table: str, layer: str = "gold") -> dict:
         """Metadata stored with the table's current version ({} for adopted data)."""
@@ -207,6 +215,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table, layer)} USING parquet LOCATION '{location}'"
         )
+        self._locations.pop(self.name(table, layer), None)
         return True
 
     def read(self, table: str, layer: str = "gold") -> DataFrame:
@@ -239,12 +248,16 @@ class Warehouse:
         write_text(self.spark, f"{location}/{COMMIT_MARKER}",
                    json.dumps({"version": version, "meta": {**carried, **(meta or {})}}))
         name = self.name(table, layer)
+        self._register(name, location)
+        return self.spark.table(name)
+
+    def _register(self, name: str, location: str) -> None:
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {name}")
         else:
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
-        return self.spark.table(name)
+        self._locations[name] = location
 
     def adopt(self, table: str, path: str, layer: str = "gold") -> DataFrame:
         """Register existing Parquet data at ``path`` as the table's current version.
@@ -254,11 +267,7 @@ class Warehouse:
         """
         self.create_schemas()
         name = self.name(table, layer)
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {name}")
-        else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        self._register(name, path)
         return self.spark.table(name)
 
     def create_empty(self, table: str, schema: T.StructType, layer: str = "gold") -> None:
