@@ -17,7 +17,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,9 +76,10 @@ def ingest_bronze(source: DataFrame, wh: Warehouse, cursor_column: str = CURSOR_
     if high is None or (low is not None and high <= low):
         return IngestResult(label, low, high, 0, False)
     batch = slice_rows(source.select(*SALES_COLUMNS), cursor_column, low, high)
-    bronze.write_batch(batch, wh.bronze_path, label)
-    part = bronze.batch_path(wh.bronze_path, label)
-    rows = wh.spark.read.parquet(part).count() if path_exists(wh.spark, part) else 0
+    # The row count is observed while the batch is written: no second pass.
+    landed = Observation(f"bronze_batch_{label}")
+    bronze.write_batch(batch.observe(landed, F.count(F.lit(1)).alias("rows")), wh.bronze_path, label)
+    rows = int(landed.get["rows"])
     if rows > 0 and commit:
         cursors.commit(high)
     return IngestResult(label, low, high, rows, rows > 0 and commit)
