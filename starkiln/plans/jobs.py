@@ -3,13 +3,14 @@
 ``refresh_warehouse`` runs them in order. Each step is restartable:
 
 * the bronze batch is labelled by the cursor it started from and written
-  with dynamic partition overwrite, and the cursor is committed only after
+  into its own folder with overwrite, and the cursor is committed only after
   the write, so a crash in between repeats the batch instead of duplicating it;
 * silver is rebuilt from all of bronze and gold from all of silver, so a
   crash after the cursor commit is repaired by the next run even when it
-  finds nothing new;
+  finds nothing new (the incremental mode instead tracks which bronze
+  batches gold has absorbed and re-applies any left behind);
 * gold tables are written to new version folders and switched in the
-  catalog only after a complete write.
+  catalog only after a complete, committed write.
 """
 
 from __future__ import annotations

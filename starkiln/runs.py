@@ -34,170 +34,208 @@ def _stored_dim_paths(t: SourceTables) -> dict[str, str]:
 
 # -- silver and reports -------------------------------------------------------
 def branch_year_report(spark, source_dir):
+    """Yearly report per branch name: summed revenue per unit and sale lines, ordered."""
     return silver.branch_year_report(silver.enrich(_src(spark, source_dir).car_sales))
 
 
 def monthly_branch_revenue(spark, source_dir):
+    """Revenue, units and sale lines per branch and month."""
     return reports.monthly_branch_revenue(_src(spark, source_dir).car_sales)
 
 
 def category_year_sales(spark, source_dir):
+    """Units, revenue, distinct models and sale lines per model category and year."""
     return reports.category_year_sales(_src(spark, source_dir).car_sales)
 
 
 def top_dealers_per_branch(spark, source_dir):
+    """The ten highest-revenue dealers of each branch."""
     return reports.top_dealers_per_branch(_src(spark, source_dir).car_sales)
 
 
 def new_dealers_by_month(spark, source_dir):
+    """Dealers counted in the month of their first purchase."""
     return reports.new_dealers_by_month(_src(spark, source_dir).car_sales)
 
 
 def branch_revenue_share(spark, source_dir):
+    """Each branch's yearly revenue and its share of the year."""
     return reports.branch_revenue_share(_src(spark, source_dir).car_sales)
 
 
 def branch_running_revenue(spark, source_dir):
+    """Monthly revenue per branch with its running total."""
     return reports.branch_running_revenue(_src(spark, source_dir).car_sales)
 
 
 def revenue_yoy_by_branch(spark, source_dir):
+    """Yearly revenue per branch against the previous year, with growth."""
     return reports.revenue_yoy_by_branch(_src(spark, source_dir).car_sales)
 
 
 def dealer_summary(spark, source_dir):
+    """One row per dealer: first and last day, lines, units, revenue, branches."""
     return reports.dealer_summary(_src(spark, source_dir).car_sales)
 
 
 def revenue_rollup(spark, source_dir):
+    """Revenue and lines rolled up from branch-month to month, year and total."""
     return reports.revenue_rollup(_src(spark, source_dir).car_sales)
 
 
 def monthly_units_pivot(spark, source_dir):
+    """Units per branch and year, one column per month."""
     return reports.monthly_units_pivot(_src(spark, source_dir).car_sales)
 
 
 def preview_latest_sales(spark, source_dir):
+    """The five most recent sale lines in a repeatable order."""
     return reports.preview_latest_sales(_src(spark, source_dir).car_sales)
 
 
 def dealer_cohort_retention(spark, source_dir):
+    """Dealers of each first-purchase-year cohort still buying in later years."""
     return reports.dealer_cohort_retention(_src(spark, source_dir).car_sales)
 
 
 def revenue_per_unit_by_model(spark, source_dir):
+    """Priced lines and min, max, mean revenue per unit per model."""
     return reports.revenue_per_unit_by_model(_src(spark, source_dir).car_sales)
 
 
 # -- data quality ---------------------------------------------------------------
 def column_null_profile(spark, source_dir):
+    """Null and distinct-value counts per sales column."""
     return quality.column_null_profile(_src(spark, source_dir).car_sales)
 
 
 def date_id_quality(spark, source_dir):
+    """Sale rows per day-identifier class: null, malformed, mismatch, ok."""
     return quality.date_id_quality(_src(spark, source_dir).car_sales)
 
 
 def repeated_sales_rows(spark, source_dir):
+    """Sale lines stored more than once, with their copies."""
     return quality.repeated_sales_rows(_src(spark, source_dir).car_sales)
 
 
 def fact_key_collisions(spark, source_dir):
+    """Four-ID combinations carried by several sale lines."""
     return quality.fact_key_collisions(_src(spark, source_dir).car_sales)
 
 
 def distinct_members(spark, source_dir):
+    """Distinct branch ID and name pairs."""
     return quality.distinct_branch_members(_src(spark, source_dir).car_sales)
 
 
 def dealer_name_variants(spark, source_dir):
+    """Dealers under several names, before and after normalising case, blanks and Unicode."""
     return quality.dealer_name_variants(_src(spark, source_dir).car_sales)
 
 
 def branch_rename_history(spark, source_dir):
+    """Each name of renamed branches with its first and last day."""
     return quality.branch_rename_history(_src(spark, source_dir).car_sales)
 
 
 def high_watermark_of_sales(spark, source_dir):
+    """The greatest day identifier of the sales table (the next ingest's bound)."""
     return high_watermark(_src(spark, source_dir).car_sales, "Date_ID", "max_date")
 
 
 def watermark_read(spark, source_dir):
+    """The committed ingest cursor."""
     return cursor_table(_src(spark, source_dir).water_table)
 
 
 # -- dimension audits -------------------------------------------------------------
 def next_surrogate_keys(spark, source_dir):
+    """First free surrogate key of each stored dimension."""
     return audits.next_surrogate_keys(_stored_dims(_src(spark, source_dir)))
 
 
 def dimension_key_audit(spark, source_dir):
+    """Stored dimensions: rows, null IDs, IDs stored twice, keys used twice."""
     return audits.dimension_key_audit(_stored_dims(_src(spark, source_dir)))
 
 
 def orphan_members_report(spark, source_dir):
+    """Sales IDs missing from each stored dimension, and their rows."""
     t = _src(spark, source_dir)
     return audits.orphan_members_report(t.car_sales, _stored_dims(t))
 
 
 def dealer_new_vs_existing(spark, source_dir):
+    """Incoming dealers with their stored key, or marked new."""
     t = _src(spark, source_dir)
     return audits.dealer_new_vs_existing(t.car_sales, t.gold_dim("dealer"))
 
 
 def resolve_star_keys(spark, source_dir):
+    """Every sale with the stored dimension keys in place of natural IDs."""
     t = _src(spark, source_dir)
     return audits.resolve_with_stored_keys(t.car_sales, _stored_dims(t))
 
 
 def dim_change_preview(spark, source_dir):
+    """Stored dealers whose name the next load would change."""
     t = _src(spark, source_dir)
     return audits.dim_change_preview(t.car_sales, t.gold_dim("dealer"))
 
 
 # -- approximate ------------------------------------------------------------------
 def approx_distinct_dealers(spark, source_dir):
+    """Estimated distinct dealers per branch and year (HyperLogLog++)."""
     return approx.approx_distinct_dealers(_src(spark, source_dir).car_sales)
 
 
 def approx_revenue_quantiles(spark, source_dir):
+    """Estimated median and 90th percentile of line revenue per category and year."""
     return approx.approx_revenue_quantiles(_src(spark, source_dir).car_sales)
 
 
 def approx_heavy_models(spark, source_dir):
+    """Models carrying at least one percent of all units."""
     return approx.heavy_models(_src(spark, source_dir).car_sales)
 
 
 # -- insights ---------------------------------------------------------------------
 def revenue_outlier_flags(spark, source_dir):
+    """Sale lines whose revenue per unit is far from the model's usual price."""
     return insights.revenue_outliers(_src(spark, source_dir).car_sales)
 
 
 def units_forecast_by_branch(spark, source_dir):
+    """Monthly units per branch forecast for the next three months."""
     return insights.units_forecast(_src(spark, source_dir).car_sales)
 
 
 # -- raw files --------------------------------------------------------------------
 def csv_scan(spark, source_dir):
+    """Raw delimited files as text fields mapped by each file's header."""
     return csv_lines.scan_text(_src(spark, source_dir).csv_drops)
 
 
 def csv_conversion_errors(spark, source_dir):
+    """Numeric fields of the raw files that cannot be converted."""
     return csv_lines.conversion_errors(_src(spark, source_dir).csv_drops)
 
 
 def csv_drop_validation(spark, source_dir):
+    """Per raw file: data lines, failing fields, accepted or not."""
     return csv_lines.file_report(_src(spark, source_dir).csv_drops)
 
 
 def late_rows_in_drops(spark, source_dir):
+    """Lines of waiting raw files at or below the committed cursor."""
     t = _src(spark, source_dir)
     cursor = t.water_table.select(F.max("last_load")).scalar()
     return csv_lines.late_lines(t.csv_drops, cursor)
 
 
 def load_source_csv(spark, source_dir):
-    """Load the raw files into a fresh operational sales table and read it back."""
+    """Load accepted raw files into a fresh operational sales table and read it back."""
     wh = Warehouse.scratch(spark, "sourceload")
     loaded, _rejected = jobs.load_csv_files(_src(spark, source_dir).csv_drops, f"{wh.root}/source/car_sales")
     return loaded
@@ -211,6 +249,7 @@ def _seeded(spark, t: SourceTables, label: str, dims: bool = True) -> Warehouse:
 
 
 def ingest_bronze_batch(spark, source_dir):
+    """One bronze ingest above the stored cursor; returns the landed batch."""
     t = _src(spark, source_dir)
     wh = _seeded(spark, t, "ingest", dims=False)
     jobs.ingest_bronze(t.car_sales, wh)
@@ -218,6 +257,7 @@ def ingest_bronze_batch(spark, source_dir):
 
 
 def ingest_bronze_noop_rerun(spark, source_dir):
+    """Two bronze ingests in a row; rows copied and cursor after each."""
     t = _src(spark, source_dir)
     wh = _seeded(spark, t, "ingest", dims=False)
     rows = []
@@ -228,12 +268,14 @@ def ingest_bronze_noop_rerun(spark, source_dir):
 
 
 def bronze_round_trip(spark, source_dir):
+    """Land all sales rows in bronze as snappy Parquet and read them back."""
     wh = Warehouse.scratch(spark, "bronze")
     bronze.write_batch(_src(spark, source_dir).car_sales, wh.bronze_path, bronze.FIRST_BATCH)
     return bronze.read_all(spark, wh.bronze_path).select(*SALES_COLUMNS)
 
 
 def build_silver(spark, source_dir):
+    """Land all sales rows in bronze, rebuild silver from it, return silver."""
     wh = Warehouse.scratch(spark, "silver")
     bronze.write_batch(_src(spark, source_dir).car_sales, wh.bronze_path, bronze.FIRST_BATCH)
     return jobs.rebuild_silver(wh)
@@ -250,18 +292,22 @@ def _load_dimension(spark, source_dir, name: str) -> DataFrame:
 
 
 def load_dim_branch(spark, source_dir):
+    """Type 1 load of the branch dimension from all sales rows into the stored one."""
     return _load_dimension(spark, source_dir, "branch")
 
 
 def load_dim_dealer(spark, source_dir):
+    """Type 1 load of the dealer dimension from all sales rows into the stored one."""
     return _load_dimension(spark, source_dir, "dealer")
 
 
 def load_dim_model(spark, source_dir):
+    """Type 1 load of the model dimension from all sales rows into the stored one."""
     return _load_dimension(spark, source_dir, "model")
 
 
 def load_dim_date(spark, source_dir):
+    """Load of the date dimension from all sales rows into the stored one."""
     return _load_dimension(spark, source_dir, "date")
 
 
@@ -274,14 +320,17 @@ def _fact_load(spark, source_dir, on_duplicate: str) -> tuple[Warehouse, DataFra
 
 
 def load_fact_sales(spark, source_dir):
+    """Load the four dimensions, then the fact with rows sharing keys summed."""
     return _fact_load(spark, source_dir, "sum")[1]
 
 
 def load_fact_sales_keep(spark, source_dir):
+    """Load the four dimensions, then the fact with one row per sale."""
     return _fact_load(spark, source_dir, "keep")[1]
 
 
 def fact_totals_reconciliation(spark, source_dir):
+    """Source against fact revenue and units per sale day after a fact load."""
     wh, fact = _fact_load(spark, source_dir, "sum")
     return jobs.reconcile_fact_totals(_src(spark, source_dir).car_sales, fact, wh.read("dim_date"))
 
@@ -293,6 +342,7 @@ def star_branch_year_revenue(spark, source_dir):
 
 
 def refresh_warehouse(spark, source_dir):
+    """One full refresh from the stored state; row counts of every table."""
     t = _src(spark, source_dir)
     wh = _seeded(spark, t, "refresh")
     jobs.refresh_warehouse(wh, t.car_sales)
@@ -300,6 +350,7 @@ def refresh_warehouse(spark, source_dir):
 
 
 def refresh_warehouse_rerun(spark, source_dir):
+    """Two refreshes over unchanged input; row counts after each."""
     t = _src(spark, source_dir)
     return jobs.rerun_check(_seeded(spark, t, "rerun"), t.car_sales)
 
