@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from starkiln.operators.dimensions import scd1_dimension
 from starkiln.operators.facts import build_fact, upsert_fact
 from starkiln.operators.keys import DEFAULT_ROWS_PER_PARTITION
+from starkiln.operators.members import key_lookup
 from starkiln.operators.watermark import CursorStore, greatest, slice_rows
 from starkiln.plans.silver import build_silver
 from starkiln.schema import CURSOR_COLUMN, FACT_SALES, SALES_COLUMNS, DimensionSpec, FactSpec
@@ -224,14 +225,18 @@ def refresh_warehouse(wh: Warehouse, source: DataFrame, spec: FactSpec = FACT_SA
 
 
 def fact_with_natural_ids(wh: Warehouse, spec: FactSpec = FACT_SALES) -> DataFrame:
-    """The stored fact with each key swapped back for its natural ID."""
+    """The stored fact with each key swapped back for its natural ID.
+
+    Keys are mapped back through the same resolution the fact load used
+    (each natural ID resolves to its smallest stored key), so a key that
+    some ID also holds only as a second key never relabels a row; where two
+    IDs resolve to one key, the smaller ID is shown.
+    """
     fact = wh.read(spec.table)
     for d in spec.dimensions:
-        # One natural ID per key (the smallest), so a key stored under two
-        # IDs cannot multiply fact rows.
-        dim = (wh.read(d.table).where(F.col(d.surrogate_key).isNotNull())
-               .groupBy(d.surrogate_key).agg(F.min(d.natural_key).alias(d.natural_key)))
-        fact = fact.join(dim, d.surrogate_key, "left")
+        owners = (key_lookup(wh.read(d.table), d)
+                  .groupBy(d.surrogate_key).agg(F.min(d.natural_key).alias(d.natural_key)))
+        fact = fact.join(owners, d.surrogate_key, "left")
     return fact.select(*spec.natural_keys, *spec.measures, spec.ratio[0])
 
 
