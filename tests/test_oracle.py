@@ -9,6 +9,7 @@ import pytest
 from starkiln import runs
 from starkiln.operators import watermark
 from starkiln.plans import audits, quality, reference_sql, reports, silver, star
+from starkiln.sources import csv_lines
 from tests.conftest import assert_same, duck
 
 CASES = {
@@ -50,6 +51,11 @@ CASES = {
     "load_fact_sales": (runs.load_fact_sales, reference_sql.LOAD_FACT_SALES_SQL),
     "load_fact_sales_keep": (runs.load_fact_sales_keep, reference_sql.LOAD_FACT_SALES_KEEP_SQL),
     "fact_totals_reconciliation": (runs.fact_totals_reconciliation, reference_sql.FACT_TOTALS_RECONCILIATION_SQL),
+    "csv_scan": (runs.csv_scan, csv_lines.CSV_SCAN_SQL),
+    "csv_conversion_errors": (runs.csv_conversion_errors, csv_lines.CSV_CONVERSION_ERRORS_SQL),
+    "csv_drop_validation": (runs.csv_drop_validation, csv_lines.CSV_DROP_VALIDATION_SQL),
+    "late_rows_in_drops": (runs.late_rows_in_drops, csv_lines.LATE_ROWS_IN_DROPS_SQL),
+    "load_source_csv": (runs.load_source_csv, csv_lines.LOAD_SOURCE_CSV_SQL),
     "ingest_bronze_batch": (runs.ingest_bronze_batch, reference_sql.INGEST_BRONZE_BATCH_SQL),
     "ingest_bronze_noop_rerun": (runs.ingest_bronze_noop_rerun, reference_sql.INGEST_BRONZE_NOOP_RERUN_SQL),
     "refresh_warehouse": (runs.refresh_warehouse, reference_sql.REFRESH_WAREHOUSE_SQL),
