@@ -7,6 +7,7 @@ from starkiln.sources.tables import Warehouse
 
 
 def _sales(spark, ids):
+    """Sales rows made up for the test, one per given day identifier."""
     rows = [("B", "D", "M", 1, 1, d, 1, 1, 2024, "n", "d") for d in ids]
     return spark.createDataFrame(rows, SALES_SCHEMA)
 

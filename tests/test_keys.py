@@ -41,6 +41,7 @@ def test_next_key(spark):
 
 
 def test_scd1_keeps_keys_and_updates_every_stored_copy(spark):
+    # Stored and incoming members made up for the test: a repeated ID, a null ID.
     stored = spark.createDataFrame(
         [("B1", "old", 7), ("B1", "old ", 9), (None, "nameless", 3), ("B2", "keep", 4)],
         "id string, name string, thing_key bigint")
