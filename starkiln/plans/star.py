@@ -12,7 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.plans.reference_sql import LOAD_DIM_BRANCH_SQL, LOAD_DIM_DATE_SQL, LOAD_FACT_SALES_SQL
+from starkiln.operators.members import key_lookup
+from starkiln.plans.reference_sql import (
+    LOAD_DIM_BRANCH_SQL, LOAD_DIM_DATE_SQL, LOAD_DIM_DEALER_SQL, LOAD_DIM_MODEL_SQL, LOAD_FACT_SALES_SQL,
+)
+from starkiln.plans.silver import BUILD_SILVER_SQL
+from starkiln.schema import FACT_SALES
 
 
 def _label(dim: DataFrame, key: str, label: str) -> DataFrame:
@@ -48,3 +53,31 @@ SELECT b.BranchName, d.Year, CAST(SUM(f.Revenue) AS BIGINT) AS revenue,
 FROM fact f LEFT JOIN b ON f.dim_branch_key = b.dim_branch_key LEFT JOIN d ON f.dim_date_key = d.dim_date_key
 GROUP BY b.BranchName, d.Year
 """
+
+
+def one_big_table(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Every silver row with its four dimension keys: one wide table for BI tools.
+
+    Each key is the smallest stored key of the row's exact natural ID (null
+    when the ID is null or unknown), as in the fact load; rows are never
+    dropped or multiplied because each dimension is first reduced to one key
+    per ID.
+    """
+    out = silver
+    for d in FACT_SALES.dimensions:
+        out = out.join(key_lookup(dims[d.name], d), d.natural_key, "left")
+    return out.select(*silver.columns, *FACT_SALES.keys)
+
+
+# Reference SQL: silver rows with the keys of the dimensions after a full load.
+ONE_BIG_TABLE_SQL = f"""
+WITH silver AS ({BUILD_SILVER_SQL}),
+     b AS (SELECT Branch_ID, MIN(dim_branch_key) AS k FROM ({LOAD_DIM_BRANCH_SQL}) x GROUP BY 1),
+     d AS (SELECT Dealer_ID, MIN(dim_dealer_key) AS k FROM ({LOAD_DIM_DEALER_SQL}) x GROUP BY 1),
+     t AS (SELECT Date_ID, MIN(dim_date_key) AS k FROM ({LOAD_DIM_DATE_SQL}) x GROUP BY 1),
+     m AS (SELECT Model_ID, MIN(dim_model_key) AS k FROM ({LOAD_DIM_MODEL_SQL}) x GROUP BY 1)
+SELECT s.*, b.k AS dim_branch_key, d.k AS dim_dealer_key, t.k AS dim_date_key, m.k AS dim_model_key
+FROM silver s
+LEFT JOIN b ON s.Branch_ID = b.Branch_ID LEFT JOIN d ON s.Dealer_ID = d.Dealer_ID
+LEFT JOIN t ON s.Date_ID = t.Date_ID LEFT JOIN m ON s.Model_ID = m.Model_ID
+"""

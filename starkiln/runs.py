@@ -341,6 +341,15 @@ def star_branch_year_revenue(spark, source_dir):
     return star.branch_year_revenue(fact, wh.read("dim_branch"), wh.read("dim_date"))
 
 
+def one_big_table(spark, source_dir):
+    """Load the dimensions from all sales rows, then every silver row with its four keys."""
+    t = _src(spark, source_dir)
+    wh = _seeded(spark, t, "obt")
+    enriched = silver.enrich(t.car_sales)
+    dims = jobs.load_dimensions(wh, enriched)
+    return star.one_big_table(enriched, dims)
+
+
 def refresh_warehouse(spark, source_dir):
     """One full refresh from the stored state; row counts of every table."""
     t = _src(spark, source_dir)

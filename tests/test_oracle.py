@@ -29,6 +29,7 @@ CASES = {
     "revenue_per_unit_by_model": (runs.revenue_per_unit_by_model, reports.REVENUE_PER_UNIT_BY_MODEL_SQL),
     "dealer_cohort_retention": (runs.dealer_cohort_retention, reports.DEALER_COHORT_RETENTION_SQL),
     "star_branch_year_revenue": (runs.star_branch_year_revenue, star.STAR_BRANCH_YEAR_REVENUE_SQL),
+    "one_big_table": (runs.one_big_table, star.ONE_BIG_TABLE_SQL),
     "column_null_profile": (runs.column_null_profile, quality.COLUMN_NULL_PROFILE_SQL),
     "date_id_quality": (runs.date_id_quality, quality.DATE_ID_QUALITY_SQL),
     "repeated_sales_rows": (runs.repeated_sales_rows, quality.REPEATED_SALES_ROWS_SQL),
