@@ -135,17 +135,29 @@ def load_dimensions(wh: Warehouse, silver: DataFrame, spec: FactSpec = FACT_SALE
 
 
 def load_fact(wh: Warehouse, silver: DataFrame, spec: FactSpec = FACT_SALES,
-              on_duplicate: str = "sum") -> DataFrame:
+              on_duplicate: str = "sum", partitioned: bool = False) -> DataFrame:
     """Resolve keys against the stored dimensions and create or upsert the fact.
 
     With ``'keep'`` a later load whose repeated rows match a stored fact row
-    raises before anything is written.
+    raises before anything is written. With ``partitioned=True`` (and
+    ``'sum'``) the fact is kept partitioned by runs of consecutive
+    ``spec.partition_key`` values and a load rewrites only the partitions
+    its rows fall in, unless the stored fact already uses the versioned
+    layout. Any partitioning that is a function of a key keeps the merge
+    exact; the run width only trades partition count against the amount a
+    load rewrites.
     """
     dims = {d.name: wh.read(d.table) for d in spec.dimensions}
     incoming = build_fact(silver, dims, spec, on_duplicate)
+    if (partitioned and on_duplicate == "sum" and spec.partition_key
+            and (not wh.exists(spec.table) or wh.is_partitioned(spec.table))):
+        bucket = F.floor(F.col(spec.partition_key) / F.lit(spec.partition_width)).cast("long")
+        rows = incoming.select(*spec.columns).withColumn(spec.partition_column, bucket)
+        stored = wh.upsert_partitions(spec.table, rows, spec.keys, spec.partition_column)
+        return stored.select(*spec.columns)
     if wh.exists(spec.table):
         incoming = upsert_fact(wh.read(spec.table), incoming, spec, unique=on_duplicate == "sum")
-    return wh.write(spec.table, incoming.select(*spec.columns))
+    return wh.write(spec.table, incoming.select(*spec.columns)).select(*spec.columns)
 
 
 def seed_warehouse(wh: Warehouse, cursor_history: DataFrame | None = None,
@@ -207,7 +219,9 @@ def refresh_warehouse(wh: Warehouse, source: DataFrame, spec: FactSpec = FACT_SA
     write. Bronze batches cover disjoint cursor ranges and the cursor is part
     of the fact key, so a batch's fact rows never meet another batch's;
     re-applying a batch after a crash replaces its rows instead of adding to
-    them. With nothing pending, nothing is written.
+    them. The fact is kept partitioned by date key and only the partitions
+    of the pending batches are rewritten. With nothing pending, nothing is
+    written.
     """
     result = ingest_bronze(source, wh)
     if not incremental:
@@ -219,7 +233,7 @@ def refresh_warehouse(wh: Warehouse, source: DataFrame, spec: FactSpec = FACT_SA
     if pending:
         silver = rebuild_silver(wh, only_batches=pending)
         load_dimensions(wh, silver, spec, rows_per_partition)
-        load_fact(wh, silver, spec, "sum")
+        load_fact(wh, silver, spec, "sum", partitioned=True)
         _mark_absorbed(wh, pending)
     return result
 

@@ -68,6 +68,15 @@ class FactSpec:
     ratio: tuple[str, str, str]  # (name, numerator, denominator)
     dimensions: tuple[DimensionSpec, ...]
     key_order: tuple[str, ...]
+    # Key whose values never repeat across incremental batches (the cursor's
+    # dimension); incremental loads partition the fact by runs of
+    # ``partition_width`` consecutive values of it.
+    partition_key: str | None = None
+    partition_width: int = 16
+
+    @property
+    def partition_column(self) -> str:
+        return f"{self.partition_key}_bucket"
 
     @property
     def keys(self) -> tuple[str, ...]:
@@ -93,6 +102,7 @@ FACT_SALES = FactSpec(
     ratio=("RevenuePerUnit", "Revenue", "Units_Sold"),
     dimensions=(DIM_BRANCH, DIM_DEALER, DIM_MODEL, DIM_DATE),
     key_order=("dim_branch_key", "dim_dealer_key", "dim_date_key", "dim_model_key"),
+    partition_key="dim_date_key",
 )
 
 CAR_SALES_STAR = FACT_SALES

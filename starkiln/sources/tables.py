@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starkiln.operators.merge import merge_upsert
 from starkiln.session import fresh_work_folder
 
 
@@ -119,6 +120,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 _VERSION = re.compile(r"^v(\d{6})$")
 COMMIT_MARKER = "_COMMITTED"
+PARTITIONED_FOLDER = "partitioned"
 
 
 @dataclass
@@ -206,8 +208,16 @@ class Warehouse:
         return json.loads(read_text(self.spark, marker)).get("meta", {})
 
     def _reattach(self, table: str, layer: str) -> bool:
-        """Register the newest complete version left by an earlier session."""
+        """Register the newest complete version (or the partitioned data) left by an earlier session."""
         versions = self._complete_versions(table, layer)
+        partitioned = self.partitioned_path(table, layer)
+        if not versions and path_exists(self.spark, f"{partitioned}/{COMMIT_MARKER}"):
+            self.create_schemas()
+            name = self.name(table, layer)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{partitioned}'")
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            self._locations.pop(name, None)
+            return True
         if not versions:
             return False
         self.create_schemas()
@@ -252,6 +262,10 @@ class Warehouse:
         return self.spark.table(name)
 
     def _register(self, name: str, location: str) -> None:
+        if self.spark.catalog.tableExists(name) and self._partitioned(name):
+            # Back from the partitioned layout to versions: the entry is
+            # replaced; dropping an external table keeps its files.
+            self.spark.sql(f"DROP TABLE {name}")
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {name}")
@@ -259,6 +273,64 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
         self._locations[name] = location
 
+    def _partitioned(self, name: str) -> bool:
+        return any(c.isPartition for c in self.spark.catalog.listColumns(name))
+
+    def is_partitioned(self, table: str, layer: str = "gold") -> bool:
+        """Whether the table is stored in the partitioned layout."""
+        return self.exists(table, layer) and self._partitioned(self.name(table, layer))
+
+    def partitioned_path(self, table: str, layer: str = "gold") -> str:
+        return f"{self.table_root(table, layer)}/{PARTITIONED_FOLDER}"
+
+    def upsert_partitions(self, table: str, incoming: DataFrame, keys, partition_column: str,
+                          layer: str = "gold") -> DataFrame:
+        """Upsert ``incoming`` into a table partitioned by ``partition_column``, in place.
+
+        Only the partitions that incoming rows fall in are read and
+        rewritten: their stored rows are merged with the incoming ones
+        (matched keys take the incoming row, null-safely), the result is
+        checkpointed so the write does not read what it replaces, and the
+        partitions are swapped with dynamic partition overwrite. A rerun of
+        the same rows rewrites the same partitions with the same content.
+        ``incoming`` must hold one row per key. The first call creates the
+        table.
+        """
+        name = self.name(table, layer)
+        path = self.partitioned_path(table, layer)
+        columns = [c for c in incoming.columns if c != partition_column] + [partition_column]
+        existed = self.exists(table, layer)
+        if existed:
+            if not self._partitioned(name):
+                raise ValueError(f"{name} is not stored in the partitioned layout")
+            # The incoming rows are materialised once; the partitions they
+            # touch (one value per run of keys, so few) become a literal
+            # filter that prunes the stored table's scan to those partitions.
+            incoming = incoming.checkpoint(eager=True)
+            touched = [r[0] for r in incoming.select(partition_column).distinct().collect()]
+            part = F.col(partition_column)
+            keep = part.isin([v for v in touched if v is not None])
+            if None in touched:
+                keep = keep | part.isNull()
+            stored = self.spark.table(name).where(keep)
+            rows = merge_upsert(stored.select(*incoming.columns), incoming, keys, check=False)
+            rows = rows.select(*columns).checkpoint(eager=True)
+        else:
+            rows = incoming.select(*columns)
+        # Rebalance by partition value: adaptive execution packs small
+        # partitions into few files and splits a hot one across tasks.
+        rows = rows.hint("rebalance", partition_column)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("compression", "snappy").partitionBy(partition_column).parquet(path))
+        write_text(self.spark, f"{path}/{COMMIT_MARKER}", json.dumps({"layout": "partitioned"}))
+        self.create_schemas()
+        if not existed:
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        self.spark.sql(f"REFRESH TABLE {name}")
+        self._locations[name] = path
+        return self.spark.table(name)
+
     def adopt(self, table: str, path: str, layer: str = "gold") -> DataFrame:
         """Register existing Parquet data at ``path`` as the table's current version.
 
