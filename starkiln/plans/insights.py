@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions.columns import revenue_per_unit
 
+# Functions of this module run in Python workers; ship them by value so the
+# workers need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Robust z-score above which a price is flagged (Iglewicz and Hoaglin's 3.5).
 OUTLIER_Z = 3.5
 # 0.6745 is the 75th percentile of the standard normal: it scales a median

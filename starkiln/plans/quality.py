@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +14,10 @@ from pyspark.sql import types as T
 from starkiln.functions.columns import date_id_problem, strip_blanks
 from starkiln.schema import SALES_COLUMNS
 
+# Functions of this module run in Python workers; ship them by value so the
+# workers need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Reference SQL: nulls and distinct values per column.
 COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST(COUNT(*) - COUNT({c}) AS BIGINT) AS null_count, "

@@ -57,3 +57,23 @@ def test_forecast_beats_flat_mean_on_held_out_months(spark):
     flat = train.groupby("Branch_ID").Units_Sold.mean()
     flat_err = (held.Units_Sold - held.Branch_ID.map(flat)).abs().mean()
     assert err < 0.25 * flat_err
+
+
+def test_forecast_beats_recent_mean_on_held_out_sales(spark, data_root):
+    from pyspark.sql import functions as F
+
+    sales = spark.read.parquet(f"{data_root}/sf0.01/car_sales.parquet")
+    month = F.col("Year") * 12 + F.col("Month") - 1
+    last = sales.select(F.max(month)).first()[0]
+    train = sales.where(month <= last - 3)
+    known = F.col("Branch_ID").isNotNull() & F.col("Year").isNotNull() & F.col("Month").isNotNull()
+    monthly = (sales.where(known).groupBy("Branch_ID", month.alias("m"))
+               .agg(F.coalesce(F.sum("Units_Sold"), F.lit(0)).alias("u")).toPandas())
+    held = monthly[monthly.m > last - 3]
+    recent = monthly[(monthly.m > last - 6) & (monthly.m <= last - 3)].groupby("Branch_ID").u.sum() / 3
+    fc = insights.units_forecast(train).toPandas().assign(m=lambda d: d.Year * 12 + d.Month - 1)
+    joined = fc.merge(held, on=["Branch_ID", "m"])
+    assert len(joined) == len(held)
+    err = (joined.units_forecast - joined.u).abs().mean()
+    baseline = (joined.Branch_ID.map(recent) - joined.u).abs().mean()
+    assert err < 0.8 * baseline
