@@ -3,7 +3,8 @@
 The model file's protobuf is parsed here and its normaliser, blank marker,
 pieces, scores and byte fallback are rebuilt as a ``tokenizers`` pipeline,
 which encodes batches on several threads. Whatever it encodes is also encoded by
-the original library, so a difference between the two never passes unseen.
+the original library, so a difference between the two never passes unseen; the
+original is right then.
 Where the model allows it, a batch is encoded as its distinct words.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -118,7 +120,9 @@ def model_bytes(path: str | None = None) -> bytes:
 #: A word with the blanks before it, as the blank marker groups a text.
 WORD = re.compile(f"[ {MARK}]+[^ {MARK}]*")
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
+#: New words encoded at once; the library's own results are large.
+AT_ONCE = 10_000
 
 
 def words_are_independent(model: PieceModel) -> bool:
@@ -140,7 +144,7 @@ class BatchEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
         model = parse_model(data)
         self.fast, self.original = build_tokenizer(model), sentencepiece.SentencePieceProcessor(model_proto=data)
-        self.by_word = words_are_independent(model)
+        self.by_word, self.marker = words_are_independent(model), [self.original.piece_to_id(MARK)]
         self._forget()
 
     def encode(self, texts: list[str]) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
@@ -155,27 +159,38 @@ class BatchEncoder:
         words = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
         distinct = words.dictionary.to_pylist()
         new = [word for word in distinct if word not in self.known]
-        # Both libraries put the first blank back; a blank on its own is the marker.
-        ids, same, back = self._checked([word[1:] for word in new])
-        marker = [self.original.piece_to_id(MARK)]
-        self.known.update((word, (found if len(word) > 1 else marker, equal, decoded))
-                          for word, found, equal, decoded in zip(new, ids, same, back))
+        for start in range(0, len(new), AT_ONCE):
+            self._learn(new[start:start + AT_ONCE])
         found = [self.known[word] for word in distinct]
-        at = words.indices.to_numpy()
-        flat = pa.array([ids for ids, _, _ in found], pa.list_(pa.int32())).take(words.indices)
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]) // 4, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        flat = lists.take(words.indices)
         offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(flat).to_numpy(zero_copy_only=False), dtype=np.int64)])[ends]
-        wrong = [np.concatenate([[0], np.cumsum(~np.array([word[k] for word in found], bool)[at])])[ends] for k in (1, 2)]
+        at = words.indices.to_numpy()
+        wrong = [np.concatenate([[0], np.cumsum(np.array([word in failed for word in distinct], bool)[at])])[ends] for failed in (self.differing, self.changed)]
         whole = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat.flatten())
         return whole, np.diff(wrong[0]) == 0, np.diff(wrong[1]) == 0
 
+    def _learn(self, words: list[str]) -> None:
+        # Both libraries put the first blank back; a blank on its own is the marker.
+        for word, ids, same, back in zip(words, *self._checked([word[1:] for word in words])):
+            self.known[word] = array("i", ids if len(word) > 1 else self.marker).tobytes()
+            if not same:
+                self.differing.add(word)
+            if not back:
+                self.changed.add(word)
+
     def _checked(self, texts: list[str]) -> tuple[list[list[int]], list[bool], list[bool]]:
         found = self.fast.encode_batch_fast(texts, add_special_tokens=False)
         expected = self.original.encode(texts, num_threads=1)
         decoded = self.fast.decode_batch(expected, skip_special_tokens=False)
-        return expected, [code.ids == ids for code, ids in zip(found, expected)], [a == b for a, b in zip(decoded, texts)]
+        same = [code.ids == ids for code, ids in zip(found, expected)]
+        ids = [code.ids if equal else original for code, original, equal in zip(found, expected, same)]
+        return ids, same, [a == b for a, b in zip(decoded, texts)]
 
     def _forget(self) -> None:
-        self.known: dict[str, tuple[list[int], bool, bool]] = {}
+        #: Ids of each word as packed 32-bit numbers, and the words that fail a check.
+        self.known: dict[str, bytes] = {}
+        self.differing, self.changed = set(), set()
 
 
 @lru_cache(maxsize=1)
@@ -209,7 +224,7 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
     """Encode whole texts; adds four columns to the input's own.
 
     ``token_ids`` and ``n_tokens``; ``same_ids``, whether both libraries give
-    the same ids (the original library's are returned); and ``round_trip``,
+    the same ids (if not, the original library's are returned); and ``round_trip``,
     whether decoding the ids gives the text back. A null text gives an empty
     list, like an empty one. An input column that has one of the four names is
     replaced. Rows keep their order, nothing is shuffled, and repeated rows

@@ -26,7 +26,7 @@ from starkiln.llm.text import Words, mixed, slices, split_words
 REGION_BITS = 22
 ROWS = 2
 #: Windows gathered before a task sends its sketch on.
-GATHERED = 4_000_000
+GATHERED = 1_500_000
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -49,9 +49,10 @@ def window_keys(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return starts, *keys
 
 
-def _cells(keys: np.ndarray, cell_bits: int) -> list[np.ndarray]:
-    """The cell of each window in every row of the sketch."""
-    return [mixed(keys + np.uint64(row)) >> np.uint64(64 - cell_bits) for row in range(ROWS)]
+def _cells(keys: np.ndarray, cell_bits: int) -> Iterator[np.ndarray]:
+    """The cell of each window, row by row of the sketch."""
+    for row in range(ROWS):
+        yield mixed(keys + np.uint64(row)) >> np.uint64(64 - cell_bits)
 
 
 def _sketch(docs: DataFrame, folder: str, width: int, cell_bits: int) -> None:
