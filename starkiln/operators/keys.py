@@ -1,21 +1,19 @@
 """Surrogate keys: the first free key and dense, repeatable numbering.
 
 New members get ``start + rank`` with rank 1, 2, ... in ascending binary
-order of the natural key. A global ``row_number`` pulls every row into one
-task, so it is used only up to a fixed member count; beyond it the members
-are range-partitioned by key, sorted within each partition and checkpointed
-to the shared checkpoint folder, and the rank is the row's position in its
-partition plus the sizes of the partitions before it. Checkpointing fixes
-partition contents and order, so a task re-run after an executor loss
-numbers the same rows the same way; the window path orders by the unique
-key and is deterministic as it is.
+order of the natural key. A global ``row_number`` would pull every row into
+one task; instead the members are range-partitioned by key, sorted within
+each partition and checkpointed to the shared checkpoint folder, and the rank
+is the row's position in its partition plus the sizes of the partitions
+before it. Checkpointing fixes partition contents and order, so a task re-run
+after an executor loss numbers the same rows the same way.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,18 +37,14 @@ def assign_dense_keys(members: DataFrame, natural_key: str, surrogate_key: str,
     ``members`` must hold each natural key once. With ``materialize`` the
     members are checkpointed first, so counting and numbering do not
     recompute their plan; pass ``False`` when that plan is already cheap.
-    Up to ``rows_per_partition`` members are numbered by one ordered window
-    (a bounded single task); more are range-partitioned and numbered per
-    partition with running offsets.
+    Range partitions of about ``rows_per_partition`` members are numbered
+    side by side with running offsets.
     """
     checkpoint_root(members.sparkSession)
     base = members.checkpoint(eager=True) if materialize else members
     total = base.count()
     if total == 0:
         return base.withColumn(surrogate_key, F.lit(None).cast(T.LongType()))
-    if total <= rows_per_partition:
-        rank = F.row_number().over(Window.orderBy(F.col(natural_key).asc()))
-        return base.withColumn(surrogate_key, F.lit(start).cast("long") + rank - 1)
     parts = math.ceil(total / rows_per_partition)
     ordered = (base.repartitionByRange(parts, F.col(natural_key).asc())
                .sortWithinPartitions(F.col(natural_key).asc()).checkpoint(eager=True))

@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from starkiln.schema import DimensionSpec
 
 
-def distinct_members(df: DataFrame, natural_key: str, attributes: tuple[str, ...] | list[str]) -> DataFrame:
-    """Distinct rows of the key and attributes: one ID with two names gives two rows."""
-    return df.select(natural_key, *attributes).distinct()
-
-
 def latest_members(df: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One row per non-null natural key, attributes taken from its latest row.
 
@@ -37,19 +32,3 @@ def key_lookup(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
         .groupBy(spec.natural_key)
         .agg(F.min(spec.surrogate_key).alias(spec.surrogate_key))
     )
-
-
-def lookup_keys(members: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Members with their stored key, null for members not stored yet.
-
-    Attributes come from the members; only the key comes from the dimension.
-    """
-    return members.join(key_lookup(dim, spec), spec.natural_key, "left")
-
-
-def split_new_existing(looked_up: DataFrame, surrogate_key: str) -> tuple[DataFrame, DataFrame]:
-    """(new, existing): rows whose key is null, and rows whose key is set."""
-    return (
-        looked_up.where(F.col(surrogate_key).isNull()),
-        looked_up.where(F.col(surrogate_key).isNotNull()),
-    )

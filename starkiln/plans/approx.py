@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions.columns import model_category
+from starkiln.session import checkpoint_root
 
 # Relative standard deviation of the distinct-count sketch: 1%, so an
 # estimate off by 5% is a five-sigma event.
@@ -45,13 +46,11 @@ def heavy_models(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """Models carrying at least ``share`` of all units sold.
 
     Per-model sums are partial-aggregated map-side, so each task sends one
-    row per model it saw; the grand total is a scalar subquery over the
-    same scan. The reported units are exact, within any error bound.
+    row per model it saw. That small result is checkpointed and gives both
+    the models and the grand total, so the sales are scanned once. The
+    reported units are exact, within any error bound.
     """
-    total = sales.select(F.sum("Units_Sold")).scalar()
-    per_model = (
-        sales.where(F.col("Model_ID").isNotNull())
-        .groupBy("Model_ID")
-        .agg(F.sum("Units_Sold").cast("bigint").alias("units_approx"))
-    )
-    return per_model.where(F.col("units_approx") >= F.lit(share) * total)
+    checkpoint_root(sales.sparkSession)
+    per_model = sales.groupBy("Model_ID").agg(F.sum("Units_Sold").cast("bigint").alias("units_approx")).checkpoint()
+    total = per_model.select(F.sum("units_approx")).scalar()
+    return per_model.where(F.col("Model_ID").isNotNull() & (F.col("units_approx") >= F.lit(share) * total))

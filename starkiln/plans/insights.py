@@ -58,42 +58,58 @@ def revenue_outliers(sales: DataFrame, threshold: float = OUTLIER_Z, accuracy: i
 FORECAST_SCHEMA = "Branch_ID string, Year int, Month int, horizon int, units_forecast double"
 
 
+# A month's weight halves every so many months back.
+HALF_LIFE = 18
+# How strongly trend and seasonal effects are held near zero, in months of data.
+TREND_PULL, SEASON_PULL = 1.0, 0.5
+
+
 def _forecast_branch(history: pd.DataFrame, last_month: int, horizon: int) -> pd.DataFrame:
     """Forecast one branch's monthly units ``horizon`` months past ``last_month``.
 
     Months are counted as ``year * 12 + month - 1``; months without sales are
-    zeros. With two years of history: a least-squares trend over the last
-    three years plus, per calendar month, the mean residual from that trend;
-    with one year: the same month a year earlier; otherwise the mean of the
-    last three months. Forecasts are never negative.
+    zeros. One weighted ridge regression serves every length of history: a
+    level, a yearly trend and an effect per calendar month, fitted on all
+    months, of which older ones weigh less. With little history the trend and
+    the effects stay near zero, which leaves the recent mean. Forecasts are
+    never negative.
     """
     branch = history["Branch_ID"].iloc[0]
     first = int(history["m"].min())
     series = np.zeros(last_month - first + 1)
     series[history["m"].to_numpy() - first] = history["units"].to_numpy(dtype=float)
-    n = len(series)
+
+    def terms(months: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.ones(len(months)), (months - last_month) / 12, np.eye(12)[months % 12]])
+
     months = np.arange(first, last_month + 1)
-    if n >= 24:
-        window = min(n, 36)
-        t, y = months[-window:].astype(float), series[-window:]
-        slope, intercept = np.polyfit(t, y, 1)
-        residual = y - (intercept + slope * t)
-        seasonal = {m: residual[(months[-window:] % 12) == m].mean() for m in range(12)}
-    out = []
-    for h in range(1, horizon + 1):
-        target = last_month + h
-        if n >= 24:
-            value = intercept + slope * target + seasonal[target % 12]
-        elif n >= 12:
-            value = series[n - 12 + (h - 1) % 12]
-        else:
-            value = series[-3:].mean()
-        out.append((branch, target // 12, target % 12 + 1, h, max(0.0, float(value))))
-    return pd.DataFrame(out, columns=["Branch_ID", "Year", "Month", "horizon", "units_forecast"])
+    weighted = terms(months) * (0.5 ** ((last_month - months) / HALF_LIFE))[:, None]
+    pull = np.diag([0.0, TREND_PULL] + [SEASON_PULL] * 12)
+    fitted = np.linalg.solve(weighted.T @ terms(months) + pull, weighted.T @ series)
+    ahead = np.arange(last_month + 1, last_month + horizon + 1)
+    return pd.DataFrame({"Branch_ID": branch, "Year": ahead // 12, "Month": ahead % 12 + 1, "horizon": np.arange(1, horizon + 1),
+                         "units_forecast": np.maximum(0.0, terms(ahead) @ fitted)})
+
+
+def last_plausible_month(monthly: DataFrame, longest_gap: int = 12) -> int | None:
+    """The last month of the sales' main period.
+
+    Starts at the month with the most branches and goes on while no more than
+    ``longest_gap`` months pass without sales, so a mistyped year far ahead
+    does not move the end. Reads one row per calendar month.
+    """
+    months = sorted((row["m"], row["n"]) for row in monthly.groupBy("m").agg(F.count("*").alias("n")).collect())
+    if not months:
+        return None
+    last = max(months, key=lambda month: month[1])[0]
+    for month, _ in months:
+        if last < month <= last + longest_gap:
+            last = month
+    return int(last)
 
 
 def units_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
-    """Monthly units per branch for the ``horizon`` months after the last month of data.
+    """Monthly units per branch for the ``horizon`` months after the last month of the main sales period.
 
     Sales are first reduced to one row per branch and month in Spark; each
     branch's short monthly series (at most one row per calendar month) is
@@ -105,9 +121,8 @@ def units_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
         .groupBy("Branch_ID", (F.col("Year") * 12 + F.col("Month") - 1).alias("m"))
         .agg(F.coalesce(F.sum("Units_Sold"), F.lit(0)).cast("double").alias("units"))
     )
-    last = monthly.select(F.max("m")).first()[0]
+    last = last_plausible_month(monthly)
     if last is None:
         return sales.sparkSession.createDataFrame([], FORECAST_SCHEMA)
-    last = int(last)
-    return monthly.groupBy("Branch_ID").applyInPandas(
+    return monthly.where(F.col("m") <= last).groupBy("Branch_ID").applyInPandas(
         lambda pdf: _forecast_branch(pdf, last, horizon), FORECAST_SCHEMA)

@@ -5,10 +5,9 @@
 * the bronze batch is labelled by the cursor it started from and written
   into its own folder with overwrite, and the cursor is committed only after
   the write, so a crash in between repeats the batch instead of duplicating it;
-* silver is rebuilt from all of bronze and gold from all of silver, so a
-  crash after the cursor commit is repaired by the next run even when it
-  finds nothing new (the incremental mode instead tracks which bronze
-  batches gold has absorbed and re-applies any left behind);
+* a bronze batch counts as absorbed only after the fact write, so a crash
+  after the cursor commit is repaired by the next run even when it finds
+  nothing new;
 * gold tables are written to new version folders and switched in the
   catalog only after a complete, committed write.
 """
@@ -29,7 +28,8 @@ from starkiln.operators.members import key_lookup
 from starkiln.operators.watermark import CursorStore, greatest, slice_rows
 from starkiln.plans.silver import build_silver
 from starkiln.schema import CURSOR_COLUMN, FACT_SALES, SALES_COLUMNS, DimensionSpec, FactSpec
-from starkiln.sources import bronze
+from starkiln.session import fresh_work_folder
+from starkiln.sources import bronze, csv_lines
 from starkiln.sources.tables import Warehouse, path_exists
 
 
@@ -210,36 +210,38 @@ def refresh_warehouse(wh: Warehouse, source: DataFrame, spec: FactSpec = FACT_SA
                       incremental: bool = False) -> IngestResult:
     """One refresh: ingest the new slice, rebuild silver, load dimensions, upsert the fact.
 
-    By default silver is rebuilt from all of bronze and gold from all of
-    silver, even when the slice is empty, so any earlier crash is repaired.
+    A bronze batch is marked absorbed after the fact write, so a batch left
+    behind by a crash is still pending in the next run; with nothing pending,
+    nothing is written. By default silver is rebuilt from all of bronze and
+    gold from all of silver.
 
     ``incremental=True`` makes a refresh cost its new rows: silver and gold
-    take only the bronze batches gold has not absorbed yet (the new one, plus
-    any left behind by a crash); a batch is marked absorbed after the fact
-    write. Bronze batches cover disjoint cursor ranges and the cursor is part
-    of the fact key, so a batch's fact rows never meet another batch's;
-    re-applying a batch after a crash replaces its rows instead of adding to
-    them. The fact is kept partitioned by date key and only the partitions
-    of the pending batches are rewritten. With nothing pending, nothing is
-    written.
+    take only the pending batches. Ingested batches cover disjoint cursor
+    ranges and the cursor is part of the fact key, so a batch's fact rows
+    never meet another batch's; re-applying a batch after a crash replaces its
+    rows instead of adding to them. Once a stream has landed batches, whose
+    days overlap others, the days that pending batches touch are summed anew
+    from all of silver. The fact is kept partitioned by date key and only the
+    partitions of the pending batches are rewritten.
     """
     result = ingest_bronze(source, wh)
-    if not incremental:
-        silver = rebuild_silver(wh)
-        load_dimensions(wh, silver, spec, rows_per_partition)
-        load_fact(wh, silver, spec, "sum")
+    labels = bronze.batch_labels(wh.spark, wh.bronze_path)
+    pending = sorted(set(labels) - absorbed_batches(wh))
+    if not pending:
         return result
-    pending = sorted(set(bronze.batch_labels(wh.spark, wh.bronze_path)) - absorbed_batches(wh))
-    if pending:
-        silver = rebuild_silver(wh, only_batches=pending)
-        load_dimensions(wh, silver, spec, rows_per_partition)
-        load_fact(wh, silver, spec, "sum", partitioned=True)
-        _mark_absorbed(wh, pending)
+    silver = rebuild_silver(wh, only_batches=pending if incremental else None)
+    load_dimensions(wh, silver, spec, rows_per_partition)
+    if incremental and any(label.startswith(bronze.STREAM_BATCH) for label in labels):
+        days = silver.select(F.col(CURSOR_COLUMN).alias("day")).distinct()
+        stored = wh.spark.read.schema(silver.schema).parquet(wh.silver_path)
+        silver = stored.join(days, stored[CURSOR_COLUMN].eqNullSafe(days["day"]), "left_semi")
+    load_fact(wh, silver, spec, "sum", partitioned=incremental)
+    _mark_absorbed(wh, pending)
     return result
 
 
-def fact_with_natural_ids(wh: Warehouse, spec: FactSpec = FACT_SALES) -> DataFrame:
-    """The stored fact with each key swapped back for its natural ID.
+def fact_with_natural_ids(wh: Warehouse, spec: FactSpec = FACT_SALES, attributes: bool = False) -> DataFrame:
+    """The stored fact with each key swapped back for its natural ID, and on request its attributes.
 
     Keys are mapped back through the same resolution the fact load used
     (each natural ID resolves to its smallest stored key), so a key that
@@ -248,10 +250,12 @@ def fact_with_natural_ids(wh: Warehouse, spec: FactSpec = FACT_SALES) -> DataFra
     """
     fact = wh.read(spec.table)
     for d in spec.dimensions:
-        owners = (key_lookup(wh.read(d.table), d)
-                  .groupBy(d.surrogate_key).agg(F.min(d.natural_key).alias(d.natural_key)))
-        fact = fact.join(owners, d.surrogate_key, "left")
-    return fact.select(*spec.natural_keys, *spec.measures, spec.ratio[0])
+        stored = wh.read(d.table)
+        resolving = stored.join(key_lookup(stored, d), [d.natural_key, d.surrogate_key], "left_semi")
+        owners = resolving.groupBy(d.surrogate_key).agg(F.min(F.struct(d.natural_key, *d.attributes)).alias("member"))
+        fact = fact.join(owners.select(d.surrogate_key, "member.*"), d.surrogate_key, "left")
+    shown = [a for d in spec.dimensions for a in d.attributes] if attributes else []
+    return fact.select(*spec.natural_keys, *shown, *spec.measures, spec.ratio[0])
 
 
 def rerun_check(wh: Warehouse, source: DataFrame, spec: FactSpec = FACT_SALES) -> DataFrame:
@@ -266,18 +270,22 @@ def rerun_check(wh: Warehouse, source: DataFrame, spec: FactSpec = FACT_SALES) -
     )
 
 
-def load_csv_files(lines: DataFrame, target_path: str) -> tuple[DataFrame, DataFrame]:
+def load_csv_files(lines: DataFrame, target_path: str, rejects_path: str) -> tuple[DataFrame, DataFrame]:
     """Append the typed rows of every accepted raw file to the operational table at ``target_path``.
 
-    A file with any unconvertible numeric field is rejected whole. Loading a
-    file again appends its rows again. Returns the table read back and the
-    rejected file names.
+    A file with any unconvertible numeric field is rejected whole, and its
+    name is appended to ``rejects_path``. The lines are parsed once, into a
+    staging table that both results are taken from. Loading a file again
+    appends its rows again. Returns the table read back and the files that
+    this load rejected.
     """
-    from starkiln.sources import csv_lines
-
-    accepted, rejected = csv_lines.accepted_rows(lines)
+    spark = lines.sparkSession
+    staged = fresh_work_folder(spark, "typed-lines")
+    csv_lines.typed_with_failures(csv_lines.scan_text(lines)).write.parquet(staged)
+    accepted, rejected = csv_lines.split_by_file(spark.read.parquet(staged))
+    rejected.write.mode("append").parquet(rejects_path)
     accepted.write.mode("append").option("compression", "snappy").parquet(target_path)
-    return lines.sparkSession.read.parquet(target_path), rejected
+    return spark.read.parquet(target_path), rejected
 
 
 def reconcile_fact_totals(sales: DataFrame, fact: DataFrame, dim_date: DataFrame,
@@ -287,7 +295,8 @@ def reconcile_fact_totals(sales: DataFrame, fact: DataFrame, dim_date: DataFrame
     source = sales.groupBy(date.natural_key).agg(
         F.sum("Revenue").cast("bigint").alias("source_revenue"),
         F.sum("Units_Sold").cast("bigint").alias("source_units"))
-    keyed = fact.join(dim_date.select(date.surrogate_key, date.natural_key), date.surrogate_key, "left")
+    # A day stored twice has its fact rows under its smallest key only.
+    keyed = fact.join(key_lookup(dim_date, date), date.surrogate_key, "left")
     loaded = keyed.groupBy(date.natural_key).agg(
         F.sum("Revenue").cast("bigint").alias("fact_revenue"),
         F.sum("Units_Sold").cast("bigint").alias("fact_units")).withColumnRenamed(date.natural_key, "_d")

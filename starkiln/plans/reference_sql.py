@@ -83,7 +83,8 @@ FROM ({_RESOLVED}) r
 # Reference SQL: source against fact totals per sale day.
 FACT_TOTALS_RECONCILIATION_SQL = f"""
 WITH fact AS ({LOAD_FACT_SALES_SQL}),
-     dim_date AS ({LOAD_DIM_DATE_SQL}),
+     dim_date AS (SELECT Date_ID, MIN(dim_date_key) AS dim_date_key FROM ({LOAD_DIM_DATE_SQL}) d
+                  WHERE Date_ID IS NOT NULL GROUP BY Date_ID),
      src AS (SELECT Date_ID, CAST(SUM(Revenue) AS BIGINT) AS source_revenue,
                     CAST(SUM(Units_Sold) AS BIGINT) AS source_units FROM car_sales GROUP BY Date_ID),
      f AS (SELECT d.Date_ID, CAST(SUM(f.Revenue) AS BIGINT) AS fact_revenue,

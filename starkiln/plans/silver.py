@@ -92,8 +92,3 @@ def branch_year_report(silver: DataFrame) -> DataFrame:
         .orderBy(F.col("Year").asc_nulls_first(), F.col("Total_Unit").desc_nulls_last(),
                  F.col("BranchName").asc_nulls_first())
     )
-
-
-def preview(df: DataFrame, n: int = 5, order_by=None) -> DataFrame:
-    """Any ``n`` rows, or the first ``n`` in ``order_by`` order when given."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)

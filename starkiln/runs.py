@@ -235,9 +235,9 @@ def late_rows_in_drops(spark, source_dir):
 
 
 def load_source_csv(spark, source_dir):
-    """Load accepted raw files into a fresh operational sales table and read it back."""
+    """Load accepted raw files into a fresh operational sales table, list the rejected ones beside it, and read it back."""
     wh = Warehouse.scratch(spark, "sourceload")
-    loaded, _rejected = jobs.load_csv_files(_src(spark, source_dir).csv_drops, f"{wh.root}/source/car_sales")
+    loaded, _ = jobs.load_csv_files(_src(spark, source_dir).csv_drops, f"{wh.root}/source/car_sales", f"{wh.root}/source/rejected")
     return loaded
 
 

@@ -18,6 +18,8 @@ from starkiln.sources.tables import list_folders, path_exists
 
 BATCH_COLUMN = "batch"
 FIRST_BATCH = "initial"
+#: Labels of batches that a stream lands start so; their days may overlap those of any other batch.
+STREAM_BATCH = "stream-"
 
 
 def write_batch(df: DataFrame, bronze_path: str, label: str) -> None:

@@ -27,41 +27,18 @@ from starkiln.operators.merge import merge_upsert
 from starkiln.session import fresh_work_folder
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A small input stored as one file or row group is read by one task, and
-    every narrow step after it stays there. Large inputs already split into
-    many partitions and are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 class SourceTables:
-    """Lazy readers for the Parquet tables in one folder.
+    """Lazy readers for the Parquet tables in one folder."""
 
-    ``spread_small`` (on by default) spreads the raw-line table over the
-    cluster's cores when its scan has fewer partitions than that: parsing
-    every line is the costly part there, while the typed tables feed
-    aggregations whose map-side step is cheap enough in fewer tasks.
-    """
-
-    LARGE = ("csv_drops",)
-
-    def __init__(self, spark: SparkSession, folder: str, spread_small: bool = True):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.spread_small = spread_small
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
-        return spread(df) if self.spread_small and name in self.LARGE else df
+        return self.spark.read.parquet(self.path(name))
 
     @property
     def car_sales(self) -> DataFrame:
@@ -289,16 +266,19 @@ class Warehouse:
 
         Only the partitions that incoming rows fall in are read and
         rewritten: their stored rows are merged with the incoming ones
-        (matched keys take the incoming row, null-safely), the result is
-        checkpointed so the write does not read what it replaces, and the
-        partitions are swapped with dynamic partition overwrite. A rerun of
-        the same rows rewrites the same partitions with the same content.
+        (matched keys take the incoming row, null-safely) and the result is
+        stored on its own first, with a marker. Then the partitions are
+        swapped with dynamic partition overwrite. A stop in between may leave
+        a partition missing; the next call finishes the swap from the stored
+        rows before it reads the table. A rerun of the same rows rewrites the
+        same partitions with the same content.
         ``incoming`` must hold one row per key. The first call creates the
         table.
         """
         name = self.name(table, layer)
         path = self.partitioned_path(table, layer)
         columns = [c for c in incoming.columns if c != partition_column] + [partition_column]
+        self._finish_swap(table, layer, partition_column)
         existed = self.exists(table, layer)
         if existed:
             if not self._partitioned(name):
@@ -313,15 +293,14 @@ class Warehouse:
             if None in touched:
                 keep = keep | part.isNull()
             stored = self.spark.table(name).where(keep)
-            rows = merge_upsert(stored.select(*incoming.columns), incoming, keys, check=False)
-            rows = rows.select(*columns).checkpoint(eager=True)
+            rows = merge_upsert(stored.select(*incoming.columns), incoming, keys, check=False).select(*columns)
+            number = len(list_folders(self.spark, self._swaps(table, layer)))
+            swap = f"{self._swaps(table, layer)}/{number:06d}"
+            rows.write.parquet(swap)
+            write_text(self.spark, f"{swap}/{COMMIT_MARKER}", "")
+            self._finish_swap(table, layer, partition_column)
         else:
-            rows = incoming.select(*columns)
-        # Rebalance by partition value: adaptive execution packs small
-        # partitions into few files and splits a hot one across tasks.
-        rows = rows.hint("rebalance", partition_column)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("compression", "snappy").partitionBy(partition_column).parquet(path))
+            self._write_partitions(incoming.select(*columns), path, partition_column)
         write_text(self.spark, f"{path}/{COMMIT_MARKER}", json.dumps({"layout": "partitioned"}))
         self.create_schemas()
         if not existed:
@@ -331,6 +310,28 @@ class Warehouse:
         self._locations[name] = path
         return self.spark.table(name)
 
+    def _swaps(self, table: str, layer: str) -> str:
+        return f"{self.root}/state/swaps/{layer}/{table}"
+
+    def _write_partitions(self, rows: DataFrame, path: str, partition_column: str) -> None:
+        # Rebalance by partition value: adaptive execution packs small
+        # partitions into few files and splits a hot one across tasks.
+        (rows.hint("rebalance", partition_column)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("compression", "snappy").partitionBy(partition_column).parquet(path))
+
+    def _finish_swap(self, table: str, layer: str, partition_column: str) -> None:
+        """Put the newest stored merge result in place, unless that was done or it is incomplete."""
+        swaps = self._swaps(table, layer)
+        for number in list_folders(self.spark, swaps)[-1:]:
+            done = f"{swaps}/{number}/_APPLIED"
+            if path_exists(self.spark, f"{swaps}/{number}/{COMMIT_MARKER}") and not path_exists(self.spark, done):
+                self._write_partitions(self.spark.read.parquet(f"{swaps}/{number}"), self.partitioned_path(table, layer), partition_column)
+                write_text(self.spark, done, "")
+                if self.spark.catalog.tableExists(self.name(table, layer)):
+                    self.spark.sql(f"ALTER TABLE {self.name(table, layer)} RECOVER PARTITIONS")
+                    self.spark.sql(f"REFRESH TABLE {self.name(table, layer)}")
+
     def adopt(self, table: str, path: str, layer: str = "gold") -> DataFrame:
         """Register existing Parquet data at ``path`` as the table's current version.
 
