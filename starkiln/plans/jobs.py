@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from starkiln.operators.dimensions import scd1_dimension
 from starkiln.operators.facts import build_fact, upsert_fact
+from starkiln.operators.history import merge_history
 from starkiln.operators.keys import DEFAULT_ROWS_PER_PARTITION
 from starkiln.operators.members import key_lookup
 from starkiln.operators.watermark import CursorStore, greatest, slice_rows
@@ -270,6 +271,18 @@ def rerun_check(wh: Warehouse, source: DataFrame, spec: FactSpec = FACT_SALES) -
     )
 
 
+HISTORY_COLUMNS = ("Dealer_ID", "DealerName", "valid_from", "valid_to", "is_current", "dim_dealer_key")
+HISTORY_SCHEMA = "Dealer_ID string, DealerName string, valid_from string, valid_to string, is_current boolean, dim_dealer_key bigint"
+
+
+def load_dealer_history(wh: Warehouse, sales: DataFrame) -> DataFrame:
+    """Type 2 load: add the dealer names of ``sales`` to the stored history and return it."""
+    table = "dim_dealer_history"
+    stored = wh.read_or_empty(table, T.StructType.fromDDL(HISTORY_SCHEMA))
+    days = sales.select("Dealer_ID", F.col(CURSOR_COLUMN).alias("day"), "DealerName")
+    return wh.write(table, merge_history(stored, days, "Dealer_ID", "DealerName", "dim_dealer_key").select(*HISTORY_COLUMNS))
+
+
 def load_csv_files(lines: DataFrame, target_path: str, rejects_path: str) -> tuple[DataFrame, DataFrame]:
     """Append the typed rows of every accepted raw file to the operational table at ``target_path``.
 

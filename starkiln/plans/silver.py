@@ -92,3 +92,18 @@ def branch_year_report(silver: DataFrame) -> DataFrame:
         .orderBy(F.col("Year").asc_nulls_first(), F.col("Total_Unit").desc_nulls_last(),
                  F.col("BranchName").asc_nulls_first())
     )
+
+
+# How far each branch sold above or below the yearly average price of the models it sold.
+# {files} stands for the silver table.
+PRICE_VARIANCE_SQL = """
+WITH sold AS (
+       SELECT Year, Branch_ID, Model_ID, SUM(Revenue) AS revenue, SUM(Units_Sold) AS units
+       FROM {files} WHERE RevenuePerUnit IS NOT NULL GROUP BY Year, Branch_ID, Model_ID),
+     prices AS (
+       SELECT Year, Model_ID, CAST(SUM(revenue) AS DOUBLE) / NULLIF(SUM(units), 0) AS price
+       FROM sold GROUP BY Year, Model_ID)
+SELECT s.Year, s.Branch_ID, CAST(SUM(s.revenue) AS BIGINT) AS revenue, CAST(SUM(s.units) AS BIGINT) AS units,
+       SUM(s.units * p.price) AS expected_revenue
+FROM sold s JOIN prices p ON s.Year IS NOT DISTINCT FROM p.Year AND s.Model_ID IS NOT DISTINCT FROM p.Model_ID
+GROUP BY s.Year, s.Branch_ID"""

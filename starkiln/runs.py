@@ -17,6 +17,7 @@ from starkiln.operators.watermark import cursor_table, high_watermark
 from starkiln.plans import approx, audits, insights, jobs, quality, reports, silver, star
 from starkiln.schema import FACT_SALES, SALES_COLUMNS
 from starkiln.sources import bronze, csv_lines
+from starkiln.sources.files import sql_over_files
 from starkiln.sources.tables import SourceTables, Warehouse
 
 
@@ -281,6 +282,13 @@ def build_silver(spark, source_dir):
     return jobs.rebuild_silver(wh)
 
 
+def silver_sql_price_variance(spark, source_dir):
+    """Write silver, then ask its files in SQL how branches sold against the usual price of their models."""
+    wh = Warehouse.scratch(spark, "silversql")
+    silver.build_silver(_src(spark, source_dir).car_sales, wh.silver_path)
+    return sql_over_files(spark, wh.silver_path, silver.PRICE_VARIANCE_SQL)
+
+
 # -- gold -------------------------------------------------------------------------
 def _load_dimension(spark, source_dir, name: str) -> DataFrame:
     t = _src(spark, source_dir)
@@ -319,6 +327,11 @@ def _fact_load(spark, source_dir, on_duplicate: str) -> tuple[Warehouse, DataFra
     return wh, jobs.load_fact(wh, enriched, FACT_SALES, on_duplicate)
 
 
+def load_dealer_history(spark, source_dir):
+    """Type 2 load of all dealer names, each with the days it was valid."""
+    return jobs.load_dealer_history(Warehouse.scratch(spark, "history"), _src(spark, source_dir).car_sales)
+
+
 def load_fact_sales(spark, source_dir):
     """Load the four dimensions, then the fact with rows sharing keys summed."""
     return _fact_load(spark, source_dir, "sum")[1]

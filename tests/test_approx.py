@@ -50,3 +50,9 @@ def test_heavy_models_bounds(spark, data_root, folder):
             assert m in got
         if m in got:
             assert u >= 0.009 * total and abs(got[m] - u) <= 0.001 * total
+
+
+def test_heavy_models_scan_the_sales_once(spark, small):
+    # What is left to run reads the checkpointed sums, not the sales.
+    plan = runs.approx_heavy_models(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "parquet" not in plan.lower()

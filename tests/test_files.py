@@ -44,7 +44,7 @@ def test_sql_over_files_and_overwrite(spark):
     path = Warehouse.scratch(spark, "pq").root + "/t"
     files.overwrite_parquet(spark.range(5), path)
     files.overwrite_parquet(spark.range(3), path)
-    assert files.sql_over_files(spark, path, "count(*) AS n").first().n == 3
+    assert files.sql_over_files(spark, path, "SELECT count(*) AS n FROM {files}").first().n == 3
 
 
 @given(st.lists(st.text(alphabet="DT0123456789", min_size=1, max_size=5), max_size=12),
@@ -71,3 +71,18 @@ def test_balanced_boundaries_split_counts():
     counts = [(f"DT{i:02d}", 10) for i in range(20)]
     cuts = jdbc.balanced_boundaries(counts, 4)
     assert len(cuts) == 3 and cuts == sorted(cuts)
+
+
+def test_large_file_is_numbered_across_blocks_and_keeps_its_name(spark):
+    folder = Warehouse.scratch(spark, "txt").root.replace("file:", "")
+    lines = [f"line {i}" for i in range(5000)]
+    _write(folder, "my file+1%.csv", "\r\n".join(lines) + "\r\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        read = files.read_text_lines(spark, folder)
+        assert files.text_lines(spark.read, folder).select("block").distinct().count() > 3
+        got = sorted(tuple(r) for r in read.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [("my file+1%.csv", i + 1, line) for i, line in enumerate(lines)]

@@ -77,3 +77,11 @@ def test_forecast_beats_recent_mean_on_held_out_sales(spark, data_root):
     err = (joined.units_forecast - joined.u).abs().mean()
     baseline = (joined.Branch_ID.map(recent) - joined.u).abs().mean()
     assert err < 0.8 * baseline
+
+
+def test_stray_year_and_short_history(spark):
+    rows = [("BR1", "D", "M", 1, 10, None, 1, m, 2024, "n", "d") for m in (1, 2, 3)]
+    rows += [("BR2", "D", "M", 1, 6, None, 1, 3, 2024, "n", "d"), ("BR1", "D", "M", 1, 1, None, 1, 5, 2203, "n", "d")]
+    out = {(r.Branch_ID, r.Year, r.Month): r.units_forecast for r in insights.units_forecast(spark.createDataFrame(rows, SALES_SCHEMA)).collect()}
+    assert set(out) == {(b, 2024, m) for b in ("BR1", "BR2") for m in (4, 5, 6)}
+    assert all(abs(v - (10 if b == "BR1" else 6)) < 1 for (b, _, _), v in out.items())

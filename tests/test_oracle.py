@@ -14,6 +14,8 @@ from tests.conftest import assert_same, duck
 
 CASES = {
     "branch_year_report": (runs.branch_year_report, silver.BRANCH_YEAR_REPORT_SQL),
+    "silver_sql_price_variance": (runs.silver_sql_price_variance,
+                                  silver.PRICE_VARIANCE_SQL.replace("{files}", f"({silver.BUILD_SILVER_SQL})")),
     "build_silver": (runs.build_silver, silver.BUILD_SILVER_SQL),
     "monthly_branch_revenue": (runs.monthly_branch_revenue, reports.MONTHLY_BRANCH_REVENUE_SQL),
     "category_year_sales": (runs.category_year_sales, reports.CATEGORY_YEAR_SALES_SQL),

@@ -57,3 +57,16 @@ def test_two_loads_equal_one_full_load(spark, rows, cutoff, incremental):
     revenue = [r[3] for r in copied if r[3] is not None]
     assert sum(f.Revenue for f in fact if f.Revenue is not None) == sum(revenue)
     assert sum(f.Units_Sold for f in fact if f.Units_Sold is not None) == sum(r[4] for r in copied if r[4] is not None)
+
+
+def test_source_and_fact_totals_agree_per_day(spark, odd):
+    from pyspark.sql import functions as F
+
+    from starkiln import runs
+
+    # Two days may share their smallest stored key; only those cannot be told apart.
+    keys = runs.load_dim_date(spark, odd).where("Date_ID is not null").groupBy("Date_ID").agg(F.min("dim_date_key").alias("k"))
+    shared = keys.join(keys.groupBy("k").count().where("count > 1"), "k").select("Date_ID")
+    totals = runs.fact_totals_reconciliation(spark, odd).join(shared, "Date_ID", "left_anti")
+    assert totals.count() > 0
+    assert totals.where("not (source_revenue <=> fact_revenue) or not (source_units <=> fact_units)").count() == 0
