@@ -62,8 +62,10 @@ def train(docs: DataFrame, labels: DataFrame, most_labels: int = 10_000) -> np.n
 
     Good means a quality of 1 and no toxicity. None without both good and bad examples.
     """
-    rows = docs.select("doc_id", "text").join(labels.select("doc_id", "good"), "doc_id").where("good is not null")
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels).select("text", "good").toArrow()
+    known = docs.select("doc_id").join(labels.where("good is not null").select("doc_id", "good"), "doc_id").distinct()
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels)
+    # Ids are chosen first, so texts are neither shuffled nor gathered but for the sample.
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").select("text", "good").limit(most_labels).toArrow()
     good = sample.column("good").to_numpy().astype(float)
     if len(good) == 0 or good.min() == good.max():
         return None
