@@ -55,7 +55,8 @@ def _packed(rows: DataFrame, parts: int, most: int, dim: int, prefix: str) -> Da
         return pa.RecordBatch.from_arrays([pa.array([ids.astype("<i8").tobytes()]), pa.array([vectors.astype("<f8").tobytes()])],
                                           names=[f"{prefix}_ids", f"{prefix}_vectors"])
 
-    return rows.repartition(parts, "id").mapInArrow(run, f"{prefix}_ids binary, {prefix}_vectors binary")
+    # Dealt out in turn, so rows that share an id or a vector spread evenly.
+    return rows.repartition(parts).mapInArrow(run, f"{prefix}_ids binary, {prefix}_vectors binary")
 
 
 class Forest:
@@ -116,7 +117,7 @@ class Forest:
 
 
 def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, trees: int = 16, share: float = 2.0, id_col: str = "vec_id",
-            vector_col: str = "embedding", block: int = 1 << 16) -> DataFrame:
+            vector_col: str = "embedding", block: int = 1 << 14) -> DataFrame:
     """The ``k`` rows of largest inner product found for each query, itself left out.
 
     Returns ``query_id``, ``rank`` from 1, ``id_col`` and ``score`` (the inner
@@ -132,9 +133,10 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, trees: int = 16, s
     asked = usable_vectors(queries, id_col, vector_col).where("id is not null").dropDuplicates(["id"])
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     n, dim, largest = stored.agg(F.count("*"), F.max(F.size("vector")), F.max(F.sqrt(squares))).first()
-    dim, largest = dim or 1, largest or 1.0
+    dim, largest, n_asked = dim or 1, largest or 1.0, asked.count()
     blocks = _packed(stored, -(-max(n, 1) // block), block, dim, "row")
-    chunks = _packed(asked.select("id", F.slice("vector", 1, dim).alias("vector")), max(1, n // (16 * 1024)), 1024, dim, "query")
+    # Tasks are pairs of a block and a part of the queries; a part holds up to 64 chunks.
+    chunks = _packed(asked.select("id", F.slice("vector", 1, dim).alias("vector")), -(-max(n_asked, 1) // (64 * 1024)), 1024, dim, "query")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, forest = None, None
