@@ -23,8 +23,11 @@ from pyspark.sql import types as T
 from starkiln.llm.text import slices, split_words
 
 PUNCTUATION = ".,;:!?\"'()[]"
-BLOCK = 32
+#: Items of a block. Small blocks have tight bounds, so few passages need a search.
+BLOCK = 4
 K1, B = 1.2, 0.75
+#: Words and blocks of the passages whose bounds are added up together.
+CELLS = 1 << 17
 #: Items of one index; a larger benchmark is searched in several passes.
 INDEXED = 50_000
 
@@ -55,6 +58,11 @@ def _sequences(terms: list[int], size: int) -> set[tuple[int, ...]]:
     return {tuple(terms[i:i + size]) for i in range(max(1, len(terms) - size + 1))} if terms else set()
 
 
+def _spans(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Positions first[i] up to first[i] + n[i] for every i, in a row."""
+    return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
 class Index:
     """Inverted index of benchmark items with BM25 shares."""
 
@@ -85,6 +93,40 @@ class Index:
                 by_block[item // BLOCK] = max(share, by_block.get(item // BLOCK, 0.0))
             self.postings[term] = Postings(items, shares, max(shares), by_block)
             self.greatest[term] = max(shares)
+        # The same greatest shares per block as flat arrays: term t has n_blocks[t] entries from first[t].
+        by_term = [self.postings[term].by_block if term in self.postings else {} for term in range(len(words.distinct))]
+        self.n_blocks = np.array([len(by_block) for by_block in by_term], np.int64)
+        self.first = np.cumsum(self.n_blocks) - self.n_blocks
+        self.blocks = np.array([block for by_block in by_term for block in by_block], np.int64)
+        self.block_shares = np.array([share for by_block in by_term for share in by_block.values()], np.float64)
+        self.all_blocks = -(-len(rows) // BLOCK)
+        self.by_greatest = np.argsort(self.greatest[:-1])
+        self.rank = np.argsort(self.by_greatest)
+
+    def _block_bounds(self, passage: np.ndarray, terms: np.ndarray, passages: int) -> np.ndarray:
+        """Sum of the greatest shares in every block (columns) for the terms of every passage (rows)."""
+        n = self.n_blocks[terms]
+        at = _spans(self.first[terms], n)
+        cells = np.repeat(passage * self.all_blocks, n) + self.blocks[at]
+        return np.bincount(cells, self.block_shares[at], passages * self.all_blocks).reshape(passages, self.all_blocks)
+
+    def reachable(self, passage: np.ndarray, terms: np.ndarray, passages: int, threshold: float) -> np.ndarray:
+        """Passages for which the bounds of some block reach ``threshold``; in all others no item can.
+
+        ``terms`` are known words and ``passage`` says where each stands. Terms with
+        great shares are added up first. Where these and the most that the others can
+        add stay below the threshold, the long lists of common words are not read.
+        """
+        passage, rank = np.divmod(np.unique(passage * len(self.rank) + self.rank[terms]), len(self.rank))
+        terms = self.by_greatest[rank]
+        sums = np.concatenate([[0.0], np.cumsum(self.greatest[terms])])
+        great = sums[1:] - sums[np.searchsorted(passage, passage)] >= threshold / 2
+        rest = np.bincount(passage[~great], self.greatest[terms[~great]], passages)
+        bounds = self._block_bounds(passage[great], terms[great], passages)
+        open_still = bounds.max(axis=1) + rest >= threshold
+        common = ~great & open_still[passage]
+        bounds += self._block_bounds(passage[common], terms[common], passages)
+        return open_still & (bounds.max(axis=1) >= threshold)
 
     def search(self, terms: list[int], threshold: float) -> Iterator[tuple[int, float]]:
         """Items whose score reaches ``threshold`` for a query of distinct terms, by block-max WAND."""
@@ -147,11 +189,18 @@ def find_leaks(index: Index, texts: list[str], threshold: float, overlap: float,
     first = words.ends[row] + (np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages)) * stride
     last = np.minimum(first + 2 * stride, words.ends[row + 1])
     best: dict[tuple[int, int], Leak] = {}
-    for at in np.flatnonzero(sums[last] - sums[first] >= threshold - 1e-9):
+    candidates = np.flatnonzero(sums[last] - sums[first] >= threshold - 1e-9)
+    together = max(1, CELLS // (index.all_blocks + 2 * stride))
+    reached = [np.zeros(0, np.int64)]
+    for start in range(0, len(candidates), together):
+        at = candidates[start:start + together]
+        n = last[at] - first[at]
+        held = terms[_spans(first[at], n)]
+        is_known = held < len(index.vocabulary)
+        reached.append(at[index.reachable(np.repeat(np.arange(len(at)), n)[is_known], held[is_known], len(at), threshold - 1e-9)])
+    for at in np.concatenate(reached):
         passage = terms[first[at]:last[at]]
         distinct = np.unique(passage[passage < len(index.vocabulary)])
-        if index.greatest[distinct].sum() < threshold:
-            continue
         sequences = None
         for number, score in index.search(distinct.tolist(), threshold):
             item = index.items[number]

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from starkiln.llm.decontamination import Index, contaminated, remove_contaminated
 from starkiln.llm.text import split_words
 from tests.llm.rows import documents
@@ -21,6 +23,22 @@ def test_search_equals_scoring_every_item():
             assert found.keys() == {item for item, score in full.items() if score >= threshold}
 
 
+def test_block_bounds_keep_every_passage_with_a_hit():
+    rng = random.Random(8)
+    vocabulary = [f"t{i}" for i in range(150)]
+    index = Index([(i, " ".join(rng.choices(vocabulary, weights=range(1, 151), k=rng.randint(3, 30)))) for i in range(90)], 5)
+    queries = [[rng.randrange(len(index.vocabulary)) for _ in range(rng.choice([0, 1, 10, 40]))] for _ in range(300)]
+    passage = np.repeat(np.arange(len(queries)), [len(query) for query in queries])
+    terms = np.array([term for query in queries for term in query])
+    for threshold in (0.2, 0.5, 0.8):
+        bounds = np.zeros((len(queries), index.all_blocks))
+        for number, query in enumerate(queries):
+            for term in set(query):
+                for block, share in index.postings[term].by_block.items():
+                    bounds[number, block] += share
+        assert index.reachable(passage, terms, len(queries), threshold).tolist() == (bounds.max(axis=1) >= threshold).tolist()
+
+
 def test_planted_items_are_found_and_others_left(spark):
     rng = random.Random(6)
     # Made-up benchmark items and documents over one vocabulary.
