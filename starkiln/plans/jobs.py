@@ -220,25 +220,31 @@ def refresh_warehouse(wh: Warehouse, source: DataFrame, spec: FactSpec = FACT_SA
     take only the pending batches. Ingested batches cover disjoint cursor
     ranges and the cursor is part of the fact key, so a batch's fact rows
     never meet another batch's; re-applying a batch after a crash replaces its
-    rows instead of adding to them. Once a stream has landed batches, whose
-    days overlap others, the days that pending batches touch are summed anew
-    from all of silver. The fact is kept partitioned by date key and only the
+    rows instead of adding to them. Once a stream or a backfill has landed
+    batches, whose days overlap others, the days that pending batches touch are
+    summed anew from all of silver. The fact is kept partitioned by date key and only the
     partitions of the pending batches are rewritten.
     """
     result = ingest_bronze(source, wh)
+    absorb_pending(wh, spec, rows_per_partition, incremental)
+    return result
+
+
+def absorb_pending(wh: Warehouse, spec: FactSpec = FACT_SALES, rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION,
+                   incremental: bool = False) -> None:
+    """Bring silver and gold up to date with the bronze batches that gold lacks (see ``refresh_warehouse``)."""
     labels = bronze.batch_labels(wh.spark, wh.bronze_path)
     pending = sorted(set(labels) - absorbed_batches(wh))
     if not pending:
-        return result
+        return
     silver = rebuild_silver(wh, only_batches=pending if incremental else None)
     load_dimensions(wh, silver, spec, rows_per_partition)
-    if incremental and any(label.startswith(bronze.STREAM_BATCH) for label in labels):
+    if incremental and any(label.startswith((bronze.STREAM_BATCH, bronze.LATE_BATCH)) for label in labels):
         days = silver.select(F.col(CURSOR_COLUMN).alias("day")).distinct()
         stored = wh.spark.read.schema(silver.schema).parquet(wh.silver_path)
         silver = stored.join(days, stored[CURSOR_COLUMN].eqNullSafe(days["day"]), "left_semi")
     load_fact(wh, silver, spec, "sum", partitioned=incremental)
     _mark_absorbed(wh, pending)
-    return result
 
 
 def fact_with_natural_ids(wh: Warehouse, spec: FactSpec = FACT_SALES, attributes: bool = False) -> DataFrame:
@@ -271,16 +277,13 @@ def rerun_check(wh: Warehouse, source: DataFrame, spec: FactSpec = FACT_SALES) -
     )
 
 
-HISTORY_COLUMNS = ("Dealer_ID", "DealerName", "valid_from", "valid_to", "is_current", "dim_dealer_key")
-HISTORY_SCHEMA = "Dealer_ID string, DealerName string, valid_from string, valid_to string, is_current boolean, dim_dealer_key bigint"
-
-
-def load_dealer_history(wh: Warehouse, sales: DataFrame) -> DataFrame:
-    """Type 2 load: add the dealer names of ``sales`` to the stored history and return it."""
-    table = "dim_dealer_history"
-    stored = wh.read_or_empty(table, T.StructType.fromDDL(HISTORY_SCHEMA))
-    days = sales.select("Dealer_ID", F.col(CURSOR_COLUMN).alias("day"), "DealerName")
-    return wh.write(table, merge_history(stored, days, "Dealer_ID", "DealerName", "dim_dealer_key").select(*HISTORY_COLUMNS))
+def load_name_history(wh: Warehouse, sales: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Type 2 load: add the member names of ``sales`` to the stored history of a dimension and return it."""
+    table, (name,) = f"{spec.table}_history", spec.attributes
+    schema = f"{spec.natural_key} string, {name} string, valid_from string, valid_to string, is_current boolean, {spec.surrogate_key} bigint"
+    stored = wh.read_or_empty(table, T.StructType.fromDDL(schema))
+    days = sales.select(spec.natural_key, F.col(CURSOR_COLUMN).alias("day"), name)
+    return wh.write(table, merge_history(stored, days, spec.natural_key, name, spec.surrogate_key).select(*stored.columns))
 
 
 def load_csv_files(lines: DataFrame, target_path: str, rejects_path: str) -> tuple[DataFrame, DataFrame]:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from starkiln.operators.dimensions import scd1_dimension
 from starkiln.operators.watermark import cursor_table, high_watermark
-from starkiln.plans import approx, audits, insights, jobs, quality, reports, silver, star
-from starkiln.schema import FACT_SALES, SALES_COLUMNS
+from starkiln.plans import approx, audits, cleaning, dated_star, insights, jobs, quality, reports, segments, silver, star
+from starkiln.schema import DIM_DEALER, FACT_SALES, SALES_COLUMNS
 from starkiln.sources import bronze, csv_lines
 from starkiln.sources.files import sql_over_files
 from starkiln.sources.tables import SourceTables, Warehouse
@@ -99,6 +99,11 @@ def dealer_cohort_retention(spark, source_dir):
     return reports.dealer_cohort_retention(_src(spark, source_dir).car_sales)
 
 
+def dealer_rfm_segments(spark, source_dir):
+    """Every dealer scored from 1 to 5 on how recently, how often and for how much it bought."""
+    return segments.dealer_rfm_segments(_src(spark, source_dir).car_sales)
+
+
 def revenue_per_unit_by_model(spark, source_dir):
     """Priced lines and min, max, mean revenue per unit per model."""
     return reports.revenue_per_unit_by_model(_src(spark, source_dir).car_sales)
@@ -282,6 +287,11 @@ def build_silver(spark, source_dir):
     return jobs.rebuild_silver(wh)
 
 
+def clean_silver(spark, source_dir):
+    """Silver with repaired days and tidy names, each distinct row once; rows without a usable day go to a table of their own."""
+    return cleaning.clean_silver(Warehouse.scratch(spark, "clean"), _src(spark, source_dir).car_sales)[0]
+
+
 def silver_sql_price_variance(spark, source_dir):
     """Write silver, then ask its files in SQL how branches sold against the usual price of their models."""
     wh = Warehouse.scratch(spark, "silversql")
@@ -329,7 +339,12 @@ def _fact_load(spark, source_dir, on_duplicate: str) -> tuple[Warehouse, DataFra
 
 def load_dealer_history(spark, source_dir):
     """Type 2 load of all dealer names, each with the days it was valid."""
-    return jobs.load_dealer_history(Warehouse.scratch(spark, "history"), _src(spark, source_dir).car_sales)
+    return jobs.load_name_history(Warehouse.scratch(spark, "history"), _src(spark, source_dir).car_sales, DIM_DEALER)
+
+
+def load_star_with_history(spark, source_dir):
+    """Load a star in which every sale keeps the branch and dealer names valid on its day."""
+    return dated_star.load_star_with_history(Warehouse.scratch(spark, "datedstar"), _src(spark, source_dir).car_sales)
 
 
 def load_fact_sales(spark, source_dir):

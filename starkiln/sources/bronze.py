@@ -20,6 +20,8 @@ BATCH_COLUMN = "batch"
 FIRST_BATCH = "initial"
 #: Labels of batches that a stream lands start so; their days may overlap those of any other batch.
 STREAM_BATCH = "stream-"
+#: The same for batches of rows that the cursor had passed.
+LATE_BATCH = "late-"
 
 
 def write_batch(df: DataFrame, bronze_path: str, label: str) -> None:

@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starkiln.plans import jobs
+from starkiln.schema import DIM_DEALER
 from starkiln.sources.tables import Warehouse
 
 SCHEMA = "Dealer_ID string, Date_ID string, DealerName string"
@@ -32,7 +33,7 @@ def expected(rows):
 
 
 def _load(spark, wh, rows):
-    table = jobs.load_dealer_history(wh, spark.createDataFrame(rows, SCHEMA))
+    table = jobs.load_name_history(wh, spark.createDataFrame(rows, SCHEMA), DIM_DEALER)
     found = {tuple(r) for r in table.collect()}
     assert len({r[5] for r in found}) == len(found)
     return found
@@ -53,7 +54,7 @@ def test_batches_equal_one_load_and_keys_never_change(spark, rows):
 def test_history_of_sales(spark, small):
     sales = spark.read.parquet(f"{small}/car_sales.parquet")
     rows = [tuple(r) for r in sales.select("Dealer_ID", "Date_ID", "DealerName").collect()]
-    history = jobs.load_dealer_history(Warehouse.scratch(spark, "history"), sales)
+    history = jobs.load_name_history(Warehouse.scratch(spark, "history"), sales, DIM_DEALER)
     by_dealer = {}
     for row in rows:
         by_dealer.setdefault(row[0], []).append(row)
