@@ -89,6 +89,15 @@ def near_pairs(nodes: DataFrame, most_bits: int) -> DataFrame:
     return copies.join(at_home, ["block", "anchor"]).where(near & (F.col("fp") != F.col("other"))).select("fp", "other")
 
 
+def _named_groups(prints: DataFrame, most_bits: int, id_col: str) -> DataFrame:
+    """``fp`` and ``component_id``, the smallest id of its group, for every fingerprint in ``prints``."""
+    nodes = prints.groupBy("fp").agg(F.min(id_col).alias("least"))
+    roots = connected_components(prints.sparkSession, near_pairs(nodes.select("fp"), most_bits)).select(F.col("node").alias("fp"), "smallest")
+    rooted = nodes.join(roots, "fp", "left").select("fp", "least", F.coalesce("smallest", "fp").alias("root"))
+    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    return rooted.join(names, "root").select("fp", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose fingerprints are linked, one row per input row.
 
@@ -99,22 +108,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 2, id_co
     texts have fingerprint zero, which links like any other. Rows without an
     id belong to a group but never name it. Other columns are ignored.
     """
-    spark = docs.sparkSession
     prints = fingerprints(docs, shingle, id_col, text_col).checkpoint()
-    nodes = prints.groupBy("fp").agg(F.min(id_col).alias("least"))
-    roots = connected_components(spark, near_pairs(nodes.select("fp"), most_bits)).select(F.col("node").alias("fp"), "smallest")
-    rooted = nodes.join(roots, "fp", "left").select("fp", "least", F.coalesce("smallest", "fp").alias("root"))
-    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return prints.join(rooted.join(names, "root").select("fp", "component_id"), "fp").select(
+    return prints.join(_named_groups(prints, most_bits, id_col), "fp").select(
         id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, most_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stand for their group: the smallest id of each.
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest id.
 
-    Of rows that repeat an id one stays; rows without an id stay if no row of
-    their group has one.
+    Ids may be missing or repeated. Rows without an id come last, and among
+    rows of one id a digest of the text decides.
     """
-    groups = near_duplicates(docs, shingle, most_bits, id_col, text_col)
-    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("kept_id")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates([id_col])
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.sha2(F.coalesce(text_col, F.lit("")), 256).alias("digest"))
+    prints = fingerprints(docs.select(key.alias("key"), F.col(text_col).alias("text")), shingle, "key", "text").checkpoint()
+    kept = _named_groups(prints, most_bits, "key").select(F.col("component_id").alias("key")).distinct()
+    # Rows with equal keys have equal texts, so they are of one group.
+    return docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")

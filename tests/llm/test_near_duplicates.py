@@ -66,3 +66,12 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 5, 6]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    own = [f"text{i} of its{i} own{i} kind{i}" for i in range(6)]
+    texts = [own[0], own[1], own[2], own[2], own[3], own[4], own[5], own[5], own[5]]
+    ids = [None, None, None, None, 7, 7, 7, 3, None]
+    kept = keep_one_per_group(documents(spark, texts, ids)).collect()
+    assert sorted((r.text, r.doc_id) for r in kept if r.doc_id is not None) == [(own[3], 7), (own[4], 7), (own[5], 3)]
+    assert sorted(r.text for r in kept if r.doc_id is None) == own[:3]
