@@ -80,3 +80,18 @@ def test_every_participant_is_the_assistant_once(spark):
     whole = "".join(shown[3, "a", p].text for p in range(3))
     assert re.findall(r"\n(\d+)<", whole) == [str(i) for i in range(150)]
     assert rotate_perspectives(table.limit(0)).count() == 0
+
+
+def test_no_chat_part_outgrows_its_number_of_turns(spark):
+    # Made-up chat: turns of no known conversation, many of them equal, and a conversation whose turn numbers repeat or are missing.
+    turns = [(None, 1, "ann", "ok")] * 150 + [(None, i % 3, "bob", f"line {i}") for i in range(100)]
+    turns += [(1, number, "ab"[i % 2], f"line {i}") for number in (5, 6, None) for i in range(100)] + [(1, 5, "a", "line 0")] * 90
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(4)
+    rows = rotate_perspectives(table).collect()
+    assert max(r.n_turns for r in rows) <= 64
+    assert len({(r.conv_id, r.speaker, r.part, r.piece) for r in rows}) == len(rows)
+    own = [(r.conv_id, r.speaker, r.text[s.start:s.end].removesuffix("<|im_end|>\n")) for r in rows for s in r.learned]
+    kept = [(c, role, text) for c, _, role, text in turns if c is None] + [(c, role, text) for c, _, role, text in set(turns) if c == 1]
+    assert sorted(own, key=repr) == sorted(kept, key=repr)
+    numbered = sorted((r for r in rows if r.conv_id == 1 and r.speaker == "a" and r.part == 0), key=lambda r: r.piece)
+    assert [r.piece for r in numbered] == [0, 1, 2, 3] and [r.n_turns for r in numbered] == [64, 64, 64, 8]
