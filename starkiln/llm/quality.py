@@ -35,7 +35,7 @@ def features(text: str) -> np.ndarray:
     size = max(len(text), 1)
     shares = (
         sum(map(text.count, "|#$%&*<>{}[]\\^~")) / size * 10, text.count("!") / size * 10, sum(map(str.isupper, words)) / n,
-        1 - len(set(words)) / n, sum(map(str.isdigit, text[::max(1, size // 4096)])) / min(size, 4096) * 2,
+        1 - len(set(words)) / n, sum(map(str.isdigit, text)) / size * 2,
         min(1.0, len(text) / n / 20), min(1.0, 20 / n), text.count("\n") / n * 4)
     steps = [BUCKETS + 10 * shape + step for shape, share in enumerate(shares) for step in range(int(min(share, 0.999) * 10) + 1)]
     hashed = [xxhash.xxh3_64_intdigest(word) % BUCKETS for word in distinct]

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from starkiln.llm.quality import judge_quality, keep_good, site_shares
+from starkiln.llm.quality import BUCKETS, features, judge_quality, keep_good, site_shares
 from tests.llm.rows import documents
 
 
@@ -46,3 +46,9 @@ def test_without_labels_everything_stays(spark):
     kept = keep_good(docs, labels)
     assert kept.columns == docs.columns and kept.count() == 4
     assert judge_quality(docs.limit(0), labels).count() == 0
+
+
+def test_share_of_digits_does_not_depend_on_length():
+    text = ("x" * 32 + "1") * 4000
+    steps = [[step for step in features(text[:size]).tolist() if BUCKETS + 40 <= step < BUCKETS + 50] for size in (4000, 8191, 12287, 100_000)]
+    assert steps == [[BUCKETS + 40]] * 4
