@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -143,24 +144,29 @@ def load_fact(wh: Warehouse, silver: DataFrame, spec: FactSpec = FACT_SALES,
     raises before anything is written. With ``partitioned=True`` (and
     ``'sum'``) the fact is kept partitioned by runs of consecutive
     ``spec.partition_key`` values and a load rewrites only the partitions
-    its rows fall in, unless the stored fact already uses the versioned
-    layout. Any partitioning that is a function of a key keeps the merge
-    exact; the run width only trades partition count against the amount a
-    load rewrites.
+    its rows fall in.
     """
     dims = {d.name: wh.read(d.table) for d in spec.dimensions}
     incoming = build_fact(silver, dims, spec, on_duplicate)
-    if (partitioned and on_duplicate == "sum" and spec.partition_key
-            and (not wh.exists(spec.table) or wh.is_partitioned(spec.table))):
-        bucket = F.floor(F.col(spec.partition_key) / F.lit(spec.partition_width)).cast("long")
-        rows = incoming.select(*spec.columns).withColumn(spec.partition_column, bucket)
-        stored = wh.upsert_partitions(spec.table, rows, spec.keys, spec.partition_column)
-        return stored.select(*spec.columns)
+    if partitioned and on_duplicate == "sum" and spec.partition_key:
+        return merge_fact_partitions(wh, incoming, lambda stored, rows: upsert_fact(stored, rows, spec, unique=True), spec)
     if wh.exists(spec.table):
         incoming = upsert_fact(wh.read(spec.table), incoming, spec, unique=on_duplicate == "sum")
     return wh.write(spec.table, incoming.select(*spec.columns)).select(*spec.columns)
 
 
+def merge_fact_partitions(wh: Warehouse, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame],
+                          spec: FactSpec = FACT_SALES, meta: dict | None = None) -> DataFrame:
+    """Merge fact rows into the partitions they fall in (see ``Warehouse.merge_partitions``).
+
+    Any partitioning that is a function of a key keeps the merge exact; the
+    run width only trades partition count against the amount a load rewrites.
+    """
+    bucket = F.floor(F.col(spec.partition_key) / F.lit(spec.partition_width)).cast("long")
+    rows = incoming.select(*spec.columns)
+    return wh.merge_partitions(spec.table, rows, spec.partition_column, bucket, combine, meta=meta).select(*spec.columns)
+
+
 def seed_warehouse(wh: Warehouse, cursor_history: DataFrame | None = None,
                    dimensions: dict[str, DataFrame | str] | None = None, spec: FactSpec = FACT_SALES) -> None:
     """Adopt existing state: a cursor history and dimensions stored by earlier runs.
@@ -186,11 +192,16 @@ def create_warehouse(wh: Warehouse, spec: FactSpec = FACT_SALES) -> DataFrame:
 
     Returns the gold tables with their row counts.
     """
+    create_gold_tables(wh, spec)
+    return table_counts(wh, spec, include_layers=False)
+
+
+def create_gold_tables(wh: Warehouse, spec: FactSpec = FACT_SALES) -> None:
+    """Create the dimensions and the fact that are missing, without rows."""
     wh.create_schemas()
     for d in spec.dimensions:
         wh.create_empty(d.table, dimension_schema(d))
     wh.create_empty(spec.table, fact_schema(spec))
-    return table_counts(wh, spec, include_layers=False)
 
 
 def table_counts(wh: Warehouse, spec: FactSpec = FACT_SALES, include_layers: bool = True) -> DataFrame:
@@ -213,7 +224,7 @@ def refresh_warehouse(wh: Warehouse, source: DataFrame, spec: FactSpec = FACT_SA
 
     A bronze batch is marked absorbed after the fact write, so a batch left
     behind by a crash is still pending in the next run; with nothing pending,
-    nothing is written. By default silver is rebuilt from all of bronze and
+    nothing is written but gold tables that do not exist yet. By default silver is rebuilt from all of bronze and
     gold from all of silver.
 
     ``incremental=True`` makes a refresh cost its new rows: silver and gold
@@ -236,6 +247,7 @@ def absorb_pending(wh: Warehouse, spec: FactSpec = FACT_SALES, rows_per_partitio
     labels = bronze.batch_labels(wh.spark, wh.bronze_path)
     pending = sorted(set(labels) - absorbed_batches(wh))
     if not pending:
+        create_gold_tables(wh, spec)
         return
     silver = rebuild_silver(wh, only_batches=pending if incremental else None)
     load_dimensions(wh, silver, spec, rows_per_partition)

@@ -17,13 +17,13 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starkiln.operators.merge import merge_upsert
 from starkiln.session import fresh_work_folder
 
 
@@ -167,6 +167,9 @@ class Warehouse:
             if _VERSION.match(v) and path_exists(self.spark, f"{base}/{v}/{COMMIT_MARKER}")
         ]
 
+    def _newest_version(self, table: str, layer: str) -> int:
+        return max((int(v[1:]) for v in self._complete_versions(table, layer)), default=0)
+
     def location(self, table: str, layer: str = "gold") -> str:
         """Folder of the table's current version."""
         name = self.name(table, layer)
@@ -187,14 +190,12 @@ class Warehouse:
     def _reattach(self, table: str, layer: str) -> bool:
         """Register the newest complete version (or the partitioned data) left by an earlier session."""
         versions = self._complete_versions(table, layer)
-        partitioned = self.partitioned_path(table, layer)
-        if not versions and path_exists(self.spark, f"{partitioned}/{COMMIT_MARKER}"):
-            self.create_schemas()
-            name = self.name(table, layer)
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{partitioned}'")
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-            self._locations.pop(name, None)
-            return True
+        partitioned = f"{self.partitioned_path(table, layer)}/{COMMIT_MARKER}"
+        if path_exists(self.spark, partitioned):
+            marker = json.loads(read_text(self.spark, partitioned))
+            if self._newest_version(table, layer) <= marker["after"]:
+                self._attach_partitions(table, layer, marker)
+                return True
         if not versions:
             return False
         self.create_schemas()
@@ -260,77 +261,83 @@ class Warehouse:
     def partitioned_path(self, table: str, layer: str = "gold") -> str:
         return f"{self.table_root(table, layer)}/{PARTITIONED_FOLDER}"
 
-    def upsert_partitions(self, table: str, incoming: DataFrame, keys, partition_column: str,
-                          layer: str = "gold") -> DataFrame:
-        """Upsert ``incoming`` into a table partitioned by ``partition_column``, in place.
-
-        Only the partitions that incoming rows fall in are read and
-        rewritten: their stored rows are merged with the incoming ones
-        (matched keys take the incoming row, null-safely) and the result is
-        stored on its own first, with a marker. Then the partitions are
-        swapped with dynamic partition overwrite. A stop in between may leave
-        a partition missing; the next call finishes the swap from the stored
-        rows before it reads the table. A rerun of the same rows rewrites the
-        same partitions with the same content.
-        ``incoming`` must hold one row per key. The first call creates the
-        table.
+    def merge_partitions(self, table: str, incoming: DataFrame, partition_column: str, bucket: Column,
+                         combine: Callable[[DataFrame, DataFrame], DataFrame], layer: str = "gold", meta: dict | None = None) -> DataFrame:
+        """Merge ``incoming`` into a table partitioned by ``bucket``, in place.
+
+        ``combine(stored, incoming)`` gives the new rows; it gets only the
+        partitions that incoming rows fall in, and only these are rewritten.
+        The result is stored on its own first, with a marker that also holds
+        ``meta``, and then swapped in with dynamic partition overwrite. A stop
+        in between is finished by the next call, or by ``finish_swap``, before
+        the table is read again. A table stored in versions is rewritten once,
+        as partitions.
         """
-        name = self.name(table, layer)
-        path = self.partitioned_path(table, layer)
-        columns = [c for c in incoming.columns if c != partition_column] + [partition_column]
-        self._finish_swap(table, layer, partition_column)
-        existed = self.exists(table, layer)
-        if existed:
-            if not self._partitioned(name):
-                raise ValueError(f"{name} is not stored in the partitioned layout")
-            # The incoming rows are materialised once; the partitions they
-            # touch (one value per run of keys, so few) become a literal
-            # filter that prunes the stored table's scan to those partitions.
-            incoming = incoming.checkpoint(eager=True)
-            touched = [r[0] for r in incoming.select(partition_column).distinct().collect()]
-            part = F.col(partition_column)
-            keep = part.isin([v for v in touched if v is not None])
-            if None in touched:
-                keep = keep | part.isNull()
-            stored = self.spark.table(name).where(keep)
-            rows = merge_upsert(stored.select(*incoming.columns), incoming, keys, check=False).select(*columns)
-            number = len(list_folders(self.spark, self._swaps(table, layer)))
-            swap = f"{self._swaps(table, layer)}/{number:06d}"
-            rows.write.parquet(swap)
-            write_text(self.spark, f"{swap}/{COMMIT_MARKER}", "")
-            self._finish_swap(table, layer, partition_column)
-        else:
-            self._write_partitions(incoming.select(*columns), path, partition_column)
-        write_text(self.spark, f"{path}/{COMMIT_MARKER}", json.dumps({"layout": "partitioned"}))
-        self.create_schemas()
-        if not existed:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        self.spark.sql(f"REFRESH TABLE {name}")
-        self._locations[name] = path
+        name, path = self.name(table, layer), self.partitioned_path(table, layer)
+        self.finish_swap(table, partition_column, layer)
+        carried = {**self.meta(table, layer), **(meta or {})}
+        if not self.is_partitioned(table, layer):
+            rows = combine(self.read(table, layer), incoming) if self.exists(table, layer) else incoming
+            rows = rows.withColumn(partition_column, bucket)
+            self._write_partitions(rows, path, partition_column, "static")
+            self._commit_partitions(table, layer, rows.schema, partition_column, carried)
+            return self.spark.table(name)
+        # The incoming rows are materialised once; the partitions they touch
+        # (one value per run of keys, so few) become a literal filter that
+        # prunes the stored table's scan.
+        incoming = incoming.withColumn(partition_column, bucket).checkpoint()
+        touched = [r[0] for r in incoming.select(partition_column).distinct().collect()]
+        part = F.col(partition_column)
+        keep = part.isin([v for v in touched if v is not None])
+        if None in touched:
+            keep = keep | part.isNull()
+        stored = self.spark.table(name).where(keep)
+        rows = combine(stored.drop(partition_column), incoming.drop(partition_column)).withColumn(partition_column, bucket)
+        swap = f"{self._swaps(table, layer)}/{len(list_folders(self.spark, self._swaps(table, layer))):06d}"
+        rows.write.parquet(swap)
+        write_text(self.spark, f"{swap}/{COMMIT_MARKER}", json.dumps({"meta": carried}))
+        self.finish_swap(table, partition_column, layer)
         return self.spark.table(name)
 
     def _swaps(self, table: str, layer: str) -> str:
         return f"{self.root}/state/swaps/{layer}/{table}"
 
-    def _write_partitions(self, rows: DataFrame, path: str, partition_column: str) -> None:
+    def _write_partitions(self, rows: DataFrame, path: str, partition_column: str, mode: str = "dynamic") -> None:
         # Rebalance by partition value: adaptive execution packs small
         # partitions into few files and splits a hot one across tasks.
         (rows.hint("rebalance", partition_column)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .write.mode("overwrite").option("partitionOverwriteMode", mode)
          .option("compression", "snappy").partitionBy(partition_column).parquet(path))
 
-    def _finish_swap(self, table: str, layer: str, partition_column: str) -> None:
+    def _commit_partitions(self, table: str, layer: str, schema: T.StructType, partition_column: str, meta: dict) -> None:
+        """Make the partitioned data the table's current state; versions stored up to now are older."""
+        path = self.partitioned_path(table, layer)
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+        marker = {"columns": columns, "partition": partition_column, "after": self._newest_version(table, layer), "meta": meta}
+        write_text(self.spark, f"{path}/{COMMIT_MARKER}", json.dumps(marker))
+        self._attach_partitions(table, layer, marker)
+
+    def _attach_partitions(self, table: str, layer: str, marker: dict) -> None:
+        self.create_schemas()
+        name, path = self.name(table, layer), self.partitioned_path(table, layer)
+        if self.spark.catalog.tableExists(name) and not self._partitioned(name):
+            self.spark.sql(f"DROP TABLE {name}")  # an external table's files stay
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({marker['columns']}) USING parquet "
+                       f"PARTITIONED BY (`{marker['partition']}`) LOCATION '{path}'")
+        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        self.spark.sql(f"REFRESH TABLE {name}")
+        self._locations[name] = path
+
+    def finish_swap(self, table: str, partition_column: str, layer: str = "gold") -> None:
         """Put the newest stored merge result in place, unless that was done or it is incomplete."""
         swaps = self._swaps(table, layer)
         for number in list_folders(self.spark, swaps)[-1:]:
-            done = f"{swaps}/{number}/_APPLIED"
-            if path_exists(self.spark, f"{swaps}/{number}/{COMMIT_MARKER}") and not path_exists(self.spark, done):
-                self._write_partitions(self.spark.read.parquet(f"{swaps}/{number}"), self.partitioned_path(table, layer), partition_column)
+            marker, done = f"{swaps}/{number}/{COMMIT_MARKER}", f"{swaps}/{number}/_APPLIED"
+            if path_exists(self.spark, marker) and not path_exists(self.spark, done):
+                rows = self.spark.read.parquet(f"{swaps}/{number}")
+                self._write_partitions(rows, self.partitioned_path(table, layer), partition_column)
+                self._commit_partitions(table, layer, rows.schema, partition_column, json.loads(read_text(self.spark, marker))["meta"])
                 write_text(self.spark, done, "")
-                if self.spark.catalog.tableExists(self.name(table, layer)):
-                    self.spark.sql(f"ALTER TABLE {self.name(table, layer)} RECOVER PARTITIONS")
-                    self.spark.sql(f"REFRESH TABLE {self.name(table, layer)}")
 
     def adopt(self, table: str, path: str, layer: str = "gold") -> DataFrame:
         """Register existing Parquet data at ``path`` as the table's current version.
