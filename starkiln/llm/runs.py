@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.llm import decontamination, language_model, quality, sentencepiece_backend, simhash, substring_dedup
+from starkiln.llm import decontamination, language_model, quality, ranked_search, sentencepiece_backend, simhash, substring_dedup, token_files
 from starkiln.llm.license_scan import license_scan
 from starkiln.llm.neighbours import nearest
+from starkiln.llm.periodic_runs import collapse_runs
 from starkiln.llm.perspectives import rotate_perspectives
+from starkiln.llm.shared_arrays import mounted_folder
 from starkiln.llm.url_reputation import judge_urls
 
 
@@ -78,3 +80,27 @@ def license_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read(spark, source_dir, "documents"), shingle=3, most_bits=2)
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best."""
+    return ranked_search.search(ranked_search.build_index(read(spark, source_dir, "documents")), read(spark, source_dir, "benchmark"), k=50)
+
+
+def token_id_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the token ids of all documents as compressed files and read back where each lies, with a checksum."""
+    folder = mounted_folder(spark, "token-ids")
+    token_files.write(read(spark, source_dir, "documents"), folder, token_files.tokenizer_definition())
+    return token_files.read(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The strongest periodic run of every document, and digests of all runs and of the text without them."""
+    found = collapse_runs(docs.select("doc_id", "text"))
+    # Runs come by start and period, so the first of equal strength stays.
+    stronger = lambda best, run: F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+    best = F.aggregate("runs", F.lit(None).cast("struct<start: long, length: long, period: long>"), stronger)
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", "best.*", F.expr("1000 * best.length DIV best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")

@@ -11,11 +11,8 @@ import pyarrow.compute as pc
 import xxhash
 
 
-def slices(batches: Iterable[pa.RecordBatch], text_at: int, most_bytes: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Cut record batches so that each piece holds about ``most_bytes`` of text, or one longer text.
-
-    Yields each piece with its texts, a null one as an empty string.
-    """
+def pieces(batches: Iterable[pa.RecordBatch], text_at: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each piece holds about ``most_bytes`` of text, or one longer text."""
     for rows in batches:
         column = rows.column(text_at)
         ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -23,11 +20,29 @@ def slices(batches: Iterable[pa.RecordBatch], text_at: int, most_bytes: int = 4
         while start < rows.num_rows:
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
-            part = rows.slice(start, stop - start)
-            yield part, [text or "" for text in part.column(text_at).to_pylist()]
+            yield rows.slice(start, stop - start)
             start = stop
 
 
+def slices(batches: Iterable[pa.RecordBatch], text_at: int, most_bytes: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """The same pieces, each with its texts, a null one as an empty string."""
+    for part in pieces(batches, text_at, most_bytes):
+        yield part, [text or "" for text in part.column(text_at).to_pylist()]
+
+
+def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all texts in a row, and where each starts and ends; null reads as empty."""
+    column = pa.concat_arrays([pc.fill_null(column.cast(pa.large_string()), "")])
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    data = column.buffers()[2]
+    return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]] if data else np.zeros(0, np.uint8), ends - ends[0]
+
+
+def spans(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Positions first[i] up to first[i] + n[i] for every i, in a row."""
+    return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
 def ascii_words(text: str, lower: bool = True) -> list[bytes]:
     """UTF-8 words between ASCII white space (0x09-0x0D and 0x20); ``lower`` changes A-Z only."""
     data = text.encode()
@@ -53,7 +68,12 @@ def split_words(texts: list[str], lower: bool, punctuation: str = "") -> Words:
     ``lower`` changes A-Z only; ``punctuation`` is cut off at both ends of a word.
     """
     column = pa.array(texts, pa.large_string())
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(column) if lower else column)
+    return split_column(pc.ascii_lower(column) if lower else column, punctuation)
+
+
+def split_column(column: pa.LargeStringArray, punctuation: str = "") -> Words:
+    """The same for an Arrow column without nulls."""
+    lists = pc.ascii_split_whitespace(column)
     flat = lists.flatten()
     if punctuation:
         flat = pc.ascii_trim(flat, characters=punctuation)
