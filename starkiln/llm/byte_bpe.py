@@ -8,6 +8,8 @@ and each distinct piece is encoded only once.
 from __future__ import annotations
 
 import json
+import re
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -23,6 +25,11 @@ KIND[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = LETTER
 KIND[list(b".,;:!?")] = POINT
 #: Pieces whose ids a worker remembers before it starts afresh.
 REMEMBERED = 600_000
+#: A piece that the pattern never cuts further.
+WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏа-яА-Я]+")
+#: The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, all others from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+SHOWN = {byte: 0x100 + i for i, byte in enumerate(sorted({*range(256)} - PRINTABLE))}
 
 
 def cut_places(data: np.ndarray) -> np.ndarray:
@@ -55,7 +62,9 @@ class Encoder:
         added = "".join(token["content"] + "\0" for token in parts["added_tokens"]).encode()
         #: Other tokenizers get whole texts, as do those with an added token that would be cut.
         self.by_piece = (parts["normalizer"] is None and first.get("type") == "ByteLevel" and first.get("use_regex", True)
-                         and not first["add_prefix_space"] and not cut_places(np.frombuffer(added, np.uint8)).any())
+                         and not first["add_prefix_space"] and not cut_places(np.frombuffer(added, np.uint8)).any()
+                         and not any(WORD.fullmatch(token["content"]) for token in parts["added_tokens"]))
+        self.model = self.tokenizer.model
         self._forget()
 
     def _forget(self) -> None:
@@ -79,14 +88,23 @@ class Encoder:
         return self.ids[spans(self.first[number], n)], np.diff(before)
 
     def _learn(self, pieces: list[bytes]) -> None:
-        if not pieces:
-            return
-        found = [code.ids for code in self.tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)]
-        n = np.fromiter(map(len, found), np.int64, len(found))
+        is_word = [self.by_piece and WORD.fullmatch(piece.decode()) is not None for piece in pieces]
+        # The model itself takes words much faster than the whole tokenizer does.
+        words, ids, n = [piece for piece, whole in zip(pieces, is_word) if whole], array("I"), array("q")
+        for word in words:
+            tokens = self.model.tokenize(word.decode("latin-1").translate(SHOWN))
+            ids.extend([token.id for token in tokens])
+            n.append(len(tokens))
+        self._remember(words, ids, n)
+        others = [piece for piece, whole in zip(pieces, is_word) if not whole]
+        found = [code.ids for code in self.tokenizer.encode_batch_fast([piece.decode() for piece in others], add_special_tokens=False)]
+        self._remember(others, array("I", chain.from_iterable(found)), array("q", map(len, found)))
+
+    def _remember(self, pieces: list[bytes], ids: array, n: array) -> None:
         self.known.update(zip(pieces, range(len(self.n), len(self.n) + len(pieces))))
+        n = np.array(n, np.int64)
         self.first = np.append(self.first, len(self.ids) + np.cumsum(n) - n)
-        self.n = np.append(self.n, n)
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(n.sum())))
+        self.n, self.ids = np.append(self.n, n), np.append(self.ids, np.array(ids, np.uint32))
 
 
 @lru_cache(maxsize=1)

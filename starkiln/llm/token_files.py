@@ -82,7 +82,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end: int | None = 0, id_
             def flush() -> None:
                 frames.append((file.tell(), file.write(_frame(ids, documents)), held))
 
-            for rows in pieces(batches, 1):
+            for rows in pieces(batches, 1, 8 << 20):
                 codes, n = encoder(tokenizer).encode(rows.column(1))
                 if end is not None:
                     codes, n = np.insert(codes, np.cumsum(n), end), n + 1
