@@ -55,8 +55,10 @@ def _checksums(ids: np.ndarray) -> np.ndarray:
 
 
 def encode(ids: np.ndarray) -> Coded:
-    """Encode whole numbers below 2 ** 32; the last block is filled up with the commonest id."""
-    symbols, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    """Encode token ids, numbers no larger than a vocabulary; the last block is filled up with the commonest id."""
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    place, counts = (np.cumsum(counts > 0) - 1)[ids], counts[symbols]
     if not len(ids):
         return Coded(np.array([0]), *(np.zeros(0, kind) for kind in (np.uint32, np.uint32, np.int64, np.uint32)), np.zeros((0, LANES), np.uint64), np.zeros(0, np.uint32))
     frequencies = scaled(counts).astype(np.uint64)
