@@ -92,7 +92,9 @@ class Encoder:
         # The model itself takes words much faster than the whole tokenizer does.
         words, ids, n = [piece for piece, whole in zip(pieces, is_word) if whole], array("I"), array("q")
         for word in words:
-            tokens = self.model.tokenize(word.decode("latin-1").translate(SHOWN))
+            shown = word.decode("latin-1")
+            # In an ASCII word only the blank changes.
+            tokens = self.model.tokenize(shown.replace(" ", chr(SHOWN[32])) if word.isascii() else shown.translate(SHOWN))
             ids.extend([token.id for token in tokens])
             n.append(len(tokens))
         self._remember(words, ids, n)
