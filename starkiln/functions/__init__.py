@@ -4,8 +4,9 @@ from starkiln.functions.columns import (
     date_id_problem,
     model_category,
     revenue_per_unit,
+    sale_day,
     strip_blanks,
     whole_number,
 )
 
-__all__ = ["date_id_problem", "model_category", "revenue_per_unit", "strip_blanks", "whole_number"]
+__all__ = ["date_id_problem", "model_category", "revenue_per_unit", "sale_day", "strip_blanks", "whole_number"]

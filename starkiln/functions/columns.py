@@ -54,6 +54,12 @@ def whole_number(text: str | Column, target: T.DataType) -> tuple[Column, Column
     return converted, failed
 
 
+def sale_day(date_id: str | Column = "Date_ID") -> Column:
+    """The calendar day that an identifier of 'DT' and eight digits names; null if it names none."""
+    day = F.try_to_date(F.substring(_col(date_id), 3, 8), "yyyyMMdd")
+    return F.when(_col(date_id).rlike(r"\ADT[0-9]{8}\z") & (F.year(day) >= 1), day)
+
+
 def date_id_problem(date_id: str | Column = "Date_ID", year: str | Column = "Year",
                     month: str | Column = "Month", day: str | Column = "Day") -> Column:
     """Classify a day identifier: 'null', 'malformed', 'mismatch' or 'ok'.
@@ -64,7 +70,7 @@ def date_id_problem(date_id: str | Column = "Date_ID", year: str | Column = "Yea
     d = _col(date_id)
     digits = F.substring(d, 3, 8)
     parsed = F.try_to_date(digits, "yyyyMMdd")
-    well_formed = d.rlike(r"^DT[0-9]{8}$") & parsed.isNotNull()
+    well_formed = d.rlike(r"\ADT[0-9]{8}\z") & parsed.isNotNull()
     parts_agree = (
         (_col(year) == F.year(parsed))
         & (_col(month) == F.month(parsed))

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.functions.columns import revenue_per_unit
+from starkiln.functions.columns import date_id_problem, revenue_per_unit
 
 # Functions of this module run in Python workers; ship them by value so the
 # workers need no installed copy of this package.
@@ -92,7 +92,7 @@ def _forecast_branch(history: pd.DataFrame, last_month: int, horizon: int) -> pd
 
 
 def last_plausible_month(monthly: DataFrame, longest_gap: int = 12) -> int | None:
-    """The last month of the sales' main period.
+    """The last month of the sales' main period, for sales without valid day identifiers.
 
     Starts at the month with the most branches and goes on while no more than
     ``longest_gap`` months pass without sales, so a mistyped year far ahead
@@ -108,8 +108,15 @@ def last_plausible_month(monthly: DataFrame, longest_gap: int = 12) -> int | Non
     return int(last)
 
 
+def last_real_month(sales: DataFrame, monthly: DataFrame) -> int | None:
+    """The month of the greatest day identifier that is well formed and agrees with its day parts; later ones are mistyped."""
+    month = F.col("Year") * 12 + F.col("Month") - 1
+    last = sales.agg(F.max(F.when(date_id_problem() == "ok", month))).first()[0]
+    return last_plausible_month(monthly) if last is None else last
+
+
 def units_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
-    """Monthly units per branch for the ``horizon`` months after the last month of the main sales period.
+    """Monthly units per branch for the ``horizon`` months after the last month with a valid sale day.
 
     Sales are first reduced to one row per branch and month in Spark; each
     branch's short monthly series (at most one row per calendar month) is
@@ -121,7 +128,7 @@ def units_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
         .groupBy("Branch_ID", (F.col("Year") * 12 + F.col("Month") - 1).alias("m"))
         .agg(F.coalesce(F.sum("Units_Sold"), F.lit(0)).cast("double").alias("units"))
     )
-    last = last_plausible_month(monthly)
+    last = last_real_month(sales, monthly)
     if last is None:
         return sales.sparkSession.createDataFrame([], FORECAST_SCHEMA)
     return monthly.where(F.col("m") <= last).groupBy("Branch_ID").applyInPandas(

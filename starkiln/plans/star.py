@@ -32,7 +32,7 @@ def branch_year_revenue(fact: DataFrame, dim_branch: DataFrame, dim_date: DataFr
     """
     branch = _label(dim_branch, "dim_branch_key", "BranchName")
     date = _label(dim_date, "dim_date_key", "Date_ID").withColumn(
-        "Year", F.when(F.col("Date_ID").rlike(r"^DT[0-9]{8}$"), F.substring("Date_ID", 3, 4).cast("int")))
+        "Year", F.when(F.col("Date_ID").rlike(r"\ADT[0-9]{8}\z"), F.substring("Date_ID", 3, 4).cast("int")))
     joined = (fact.join(branch, "dim_branch_key", "left")
               .join(date.select("dim_date_key", "Year"), "dim_date_key", "left"))
     return joined.groupBy("BranchName", "Year").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starkiln.operators.dimensions import scd1_dimension
 from starkiln.operators.watermark import cursor_table, high_watermark
-from starkiln.plans import approx, audits, cleaning, dated_star, insights, jobs, quality, reports, segments, silver, star
+from starkiln.plans import activity, approx, audits, cleaning, dated_star, insights, jobs, prices, quality, reports, segments, silver, star
 from starkiln.schema import DIM_DEALER, FACT_SALES, SALES_COLUMNS
 from starkiln.sources import bronze, csv_lines
 from starkiln.sources.files import sql_over_files
@@ -397,3 +397,14 @@ def create_warehouse_schemas(spark, source_dir):
     wh = Warehouse.scratch(spark, "schemas")
     jobs.create_warehouse(wh)
     return jobs.create_warehouse(wh)
+
+
+def sales_with_last_price(spark, source_dir):
+    """Every sale beside the price its model last sold for on an earlier day."""
+    return prices.sales_with_last_price(_src(spark, source_dir).car_sales)
+
+
+def rolling_active_dealers(spark, source_dir):
+    """Store daily summaries of active dealers, then each branch's last twelve months from them."""
+    wh = Warehouse.scratch(spark, "activity")
+    return activity.rolling_active_dealers(activity.add_sales(wh, _src(spark, source_dir).car_sales))

@@ -85,3 +85,12 @@ def test_stray_year_and_short_history(spark):
     out = {(r.Branch_ID, r.Year, r.Month): r.units_forecast for r in insights.units_forecast(spark.createDataFrame(rows, SALES_SCHEMA)).collect()}
     assert set(out) == {(b, 2024, m) for b in ("BR1", "BR2") for m in (4, 5, 6)}
     assert all(abs(v - (10 if b == "BR1" else 6)) < 1 for (b, _, _), v in out.items())
+
+
+def test_forecast_keeps_sales_after_a_long_pause(spark):
+    days = [(year, month) for year in (2019, 2020, 2023, 2024) for month in range(1, 13)]
+    rows = [("BR1", "D", "M", 1, 10 if year < 2022 else 90, f"DT{year}{month:02d}01", 1, month, year, "n", "d") for year, month in days]
+    rows.append(("BR1", "D", "M", 1, 1, None, 1, 5, 2203, "n", "d"))
+    out = insights.units_forecast(spark.createDataFrame(rows, SALES_SCHEMA)).collect()
+    assert [(r.Year, r.Month) for r in sorted(out, key=lambda r: r.horizon)] == [(2025, 1), (2025, 2), (2025, 3)]
+    assert all(r.units_forecast > 60 for r in out)

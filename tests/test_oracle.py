@@ -8,7 +8,7 @@ import pytest
 
 from starkiln import runs
 from starkiln.operators import watermark
-from starkiln.plans import audits, cleaning, dated_star, quality, reference_sql, reports, segments, silver, star
+from starkiln.plans import audits, cleaning, dated_star, prices, quality, reference_sql, reports, segments, silver, star
 from starkiln.sources import csv_lines
 from tests.conftest import assert_same, duck
 
@@ -19,6 +19,7 @@ CASES = {
     "clean_silver": (runs.clean_silver, cleaning.CLEAN_SILVER_SQL),
     "load_star_with_history": (runs.load_star_with_history, dated_star.STAR_WITH_HISTORY_SQL),
     "dealer_rfm_segments": (runs.dealer_rfm_segments, segments.DEALER_RFM_SEGMENTS_SQL),
+    "sales_with_last_price": (runs.sales_with_last_price, prices.SALES_WITH_LAST_PRICE_SQL),
     "build_silver": (runs.build_silver, silver.BUILD_SILVER_SQL),
     "monthly_branch_revenue": (runs.monthly_branch_revenue, reports.MONTHLY_BRANCH_REVENUE_SQL),
     "category_year_sales": (runs.category_year_sales, reports.CATEGORY_YEAR_SALES_SQL),
