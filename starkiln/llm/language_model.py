@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starkiln.llm.shared_arrays import bits_for, find, mounted_folder, runs, save, tally, write_sorted
+from starkiln.llm.shared_arrays import bits_for, complete, find, mounted_folder, runs, save, tally, write_sorted
 from starkiln.llm.text import Words, mixed, slices, split_words, unmixed
 
 #: White space is never part of a word.
@@ -129,12 +129,13 @@ def train(texts: DataFrame) -> Model:
 
     pairs = rows.mapInArrow(count_pairs, "key long, n long")
     shard = F.shiftrightunsigned("key", 64 - pair_bits) if pair_bits else F.lit(0)
-    stored = pairs.withColumn("shard", shard).repartition(1 << pair_bits, "shard").drop("shard").mapInArrow(
+    stored = pairs.repartitionById(1 << pair_bits, shard.cast("int")).mapInArrow(
         store_pairs, "word long, ones long, twos long, more long, before long")
     # Word numbers fill the leading bits of the key, so each file holds a range of words.
     lead = 63 - max(1, total.bit_length())
     contexts = stored.groupBy("word").agg(*[F.sum(name).cast("int").alias(name) for name in ("ones", "twos", "more", "before")])
     sums = write_sorted(contexts.select(F.shiftleft("word", lead + 1).alias("key"), "ones", "twos", "more", "before"), f"{folder}/contexts", word_bits)
+    complete(f"{folder}/pairs", (f"{name}-{number}" for number in range(1 << pair_bits) for name in ("key", "n")))
     n_pairs = sum(values[3] for _, values in sums.values())
     once = tally(spark, f"{folder}/contexts", word_bits, "before")
     word_discounts = _discounts(*once)

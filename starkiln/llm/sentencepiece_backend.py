@@ -129,10 +129,11 @@ def words_are_independent(model: PieceModel) -> bool:
     """Whether a text's ids are its words' ids in a row.
 
     True if no piece reaches from one word into the next and the normaliser
-    only marks blanks.
+    only marks blanks. A unigram model settles equal scores over the whole
+    text, so its words are not independent.
     """
     crossing = any(MARK in piece.lstrip(MARK) for piece, _, _ in model.pieces)
-    return model.dummy_prefix and not (crossing or model.charsmap or model.squeeze_blanks)
+    return model.kind == BPE and model.dummy_prefix and not (crossing or model.charsmap or model.squeeze_blanks)
 
 
 class BatchEncoder:

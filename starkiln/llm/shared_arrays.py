@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -38,10 +38,20 @@ def save(folder: str, name: str, values: np.ndarray) -> None:
     os.replace(attempt, os.path.join(folder, f"{name}.npy"))
 
 
-def load(folder: str, name: str) -> np.ndarray | None:
-    """Map one array into memory; None if it was never written, as for a range without keys."""
+def complete(folder: str, names: Iterable[str]) -> None:
+    """Write an empty array under each name that no task had anything for, so that a missing file always means a fault."""
+    for name in names:
+        if not os.path.exists(os.path.join(folder, f"{name}.npy")):
+            save(folder, name, np.zeros(0, np.int64))
+
+
+def load(folder: str, name: str) -> np.ndarray:
+    """Map one array into memory; it is empty for a range without keys. A file that this worker cannot see raises an error."""
     path = os.path.join(folder, f"{name}.npy")
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+    try:
+        return np.load(path, mmap_mode="r")
+    except FileNotFoundError as error:
+        raise FileNotFoundError(f"{path} is missing; is the folder that spark.checkpoint.dir names mounted on every worker?") from error
 
 
 def bits_for(rows: int, per_file: int = 1 << 21) -> int:
@@ -82,8 +92,11 @@ def write_sorted(table: DataFrame, folder: str, bits: int) -> dict[int, tuple[in
             sums = [int(column[order[start:stop]].sum(dtype=np.int64)) for column in columns[1:]]
             yield pa.RecordBatch.from_pydict({"file": [number], "n": [stop - start], "sums": pa.array([sums], pa.list_(pa.int64()))})
 
-    dealt = table.withColumn("shard_number", shard).repartition(1 << bits, "shard_number").drop("shard_number")
-    return {row["file"]: (row["n"], row["sums"]) for row in dealt.mapInArrow(run, "file long, n long, sums array<long>").collect()}
+    # One file per task.
+    dealt = table.repartitionById(1 << bits, shard.cast("int"))
+    files = {row["file"]: (row["n"], row["sums"]) for row in dealt.mapInArrow(run, "file long, n long, sums array<long>").collect()}
+    complete(folder, (f"{name}-{number}" for number in range(1 << bits) if number not in files for name in names))
+    return files
 
 
 def find(folder: str, bits: int, keys: np.ndarray, *names: str) -> list[np.ndarray]:
@@ -92,7 +105,7 @@ def find(folder: str, bits: int, keys: np.ndarray, *names: str) -> list[np.ndarr
     values: list[np.ndarray | None] = [None] * len(names)
     for number, start, stop in runs(keys, bits):
         stored = load(folder, f"key-{number}")
-        if stored is None:
+        if not len(stored):
             continue
         at = np.minimum(np.searchsorted(stored, keys[start:stop]), len(stored) - 1)
         found[start:stop], places[start:stop] = stored[at] == keys[start:stop], at
@@ -110,8 +123,7 @@ def tally(spark: SparkSession, folder: str, bits: int, name: str, most: int = 4)
         for batch in batches:
             for number in batch.column(0).to_pylist():
                 values = load(folder, f"{name}-{number}")
-                if values is not None:
-                    yield pa.RecordBatch.from_pydict({"value": range(1, most + 1), "n": [int((values == value).sum()) for value in range(1, most + 1)]})
+                yield pa.RecordBatch.from_pydict({"value": range(1, most + 1), "n": [int((values == value).sum()) for value in range(1, most + 1)]})
 
     counted = spark.range(1 << bits).mapInArrow(run, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).collect()
     found = {row["value"]: row["n"] for row in counted}

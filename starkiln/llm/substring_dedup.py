@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starkiln.llm.shared_arrays import bits_for, find, load, mounted_folder, runs, save, write_sorted
+from starkiln.llm.shared_arrays import bits_for, complete, find, load, mounted_folder, runs, save, write_sorted
 from starkiln.llm.text import Words, mixed, slices, split_words
 
 #: Cells of one sketch file; a file of one bit per cell has 512 KiB.
@@ -97,7 +97,9 @@ def _sketch(docs: DataFrame, folder: str, width: int, cell_bits: int) -> None:
         yield pa.RecordBatch.from_pydict({"n": [len(regions)]})
 
     parts = docs.select("text").mapInArrow(count, "row long, region long, counts binary, cells binary")
-    parts.repartition(ROWS << max(0, cell_bits - REGION_BITS), "row", "region").mapInArrow(merge, "n long").agg(F.sum("n")).collect()
+    regions = 1 << cell_bits - REGION_BITS
+    parts.repartitionById(ROWS * regions, (F.col("row") * regions + F.col("region")).cast("int")).mapInArrow(merge, "n long").agg(F.sum("n")).collect()
+    complete(folder, (f"sketch-{row}-{region}" for row in range(ROWS) for region in range(regions)))
 
 
 def _repeated(folder: str, keys: np.ndarray, cell_bits: int) -> np.ndarray:
@@ -108,7 +110,7 @@ def _repeated(folder: str, keys: np.ndarray, cell_bits: int) -> np.ndarray:
         cells, hit = cells[order], np.zeros(len(keys), bool)
         for region, start, stop in runs(cells << np.uint64(64 - cell_bits), cell_bits - REGION_BITS):
             bits = load(folder, f"sketch-{row}-{region}")
-            if bits is not None:
+            if len(bits):
                 at = (cells[start:stop] & np.uint64((1 << REGION_BITS) - 1)).astype(np.int64)
                 hit[start:stop] = bits[at >> 3] >> (at & 7).astype(np.uint8) & 1
         result[order] &= hit

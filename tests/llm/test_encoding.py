@@ -3,7 +3,7 @@ import random
 import pytest
 import sentencepiece
 
-from starkiln.llm.sentencepiece_backend import BatchEncoder, decode, encode, model_bytes
+from starkiln.llm.sentencepiece_backend import BatchEncoder, decode, encode, model_bytes, parse_model, words_are_independent
 from tests.llm.rows import documents, invented_texts
 
 
@@ -31,5 +31,10 @@ def test_random_characters(model):
     assert ids.to_pylist() == encoder.original.encode(texts) and same.all()
 
 
+def test_only_bpe_models_encode_word_by_word(model):
+    parsed = parse_model(model)
+    assert words_are_independent(parsed) and not words_are_independent(parsed._replace(kind=1))
+
+
 def test_empty_table(spark, model):
     assert encode(documents(spark, ["a"]).limit(0), model).count() == 0

@@ -1,3 +1,10 @@
+import os
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from starkiln.llm.shared_arrays import find, mounted_folder, write_sorted
 from starkiln.llm.substring_dedup import remove_repeats
 from tests.llm.rows import documents, invented_texts
 
@@ -31,5 +38,16 @@ def test_document_without_id_comes_last(spark):
     assert {r.doc_id: r.n_removed for r in found} == {None: 20, 3: 0}
 
 
+def test_missing_file_raises(spark):
+    folder = mounted_folder(spark, "arrays")
+    table = spark.range(500).select(F.xxhash64("id").alias("key"), F.col("id").alias("n"))
+    write_sorted(table, folder, 3)
+    keys = np.sort(np.array([row.key for row in table.collect()], np.int64).view(np.uint64))
+    assert find(folder, 3, keys, "n")[0].all()
+    os.remove(f"{folder}/key-5.npy")
+    with pytest.raises(FileNotFoundError):
+        find(folder, 3, keys, "n")
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, ["a"]).limit(0)).count() == 0
