@@ -6,6 +6,7 @@ from the TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -67,6 +68,8 @@ def _norm(v):
         return None
     if hasattr(v, "item"):
         v = v.item()
+    if isinstance(v, datetime.date):
+        return str(v)[:10]
     if isinstance(v, float):
         if math.isnan(v):
             return None
