@@ -26,12 +26,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; a document that loses nothing keeps its text as it is."""
+    """Cut passages that an earlier document has; a document that loses nothing keeps its text as it is.
+
+    Columns of the input that have a name of the results stay as they are.
+    """
+    own = {name: f"own_{name}" for name in ("n_words", "n_removed", "kept") if name in docs.columns}
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    cut = substring_dedup.remove_repeats(docs).withColumn("text", text)
+    cut = substring_dedup.remove_repeats(docs.withColumnsRenamed(own)).withColumn("text", text)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return cut.select(docs.columns)
+    return cut.select([F.col(own.get(name, name)).alias(name) for name in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
