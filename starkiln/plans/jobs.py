@@ -111,7 +111,8 @@ def absorbed_batches(wh: Warehouse) -> set[str]:
     return {r[0] for r in wh.spark.read.parquet(path).select("batch").distinct().collect()}
 
 
-def _mark_absorbed(wh: Warehouse, labels: list[str]) -> None:
+def mark_absorbed(wh: Warehouse, labels: list[str]) -> None:
+    """Note that the gold tables hold these batches."""
     wh.spark.createDataFrame([(b,) for b in labels], "batch string").coalesce(1) \
         .write.mode("append").parquet(_absorbed_path(wh))
 
@@ -256,7 +257,7 @@ def absorb_pending(wh: Warehouse, spec: FactSpec = FACT_SALES, rows_per_partitio
         stored = wh.spark.read.schema(silver.schema).parquet(wh.silver_path)
         silver = stored.join(days, stored[CURSOR_COLUMN].eqNullSafe(days["day"]), "left_semi")
     load_fact(wh, silver, spec, "sum", partitioned=incremental)
-    _mark_absorbed(wh, pending)
+    mark_absorbed(wh, pending)
 
 
 def fact_with_natural_ids(wh: Warehouse, spec: FactSpec = FACT_SALES, attributes: bool = False) -> DataFrame:

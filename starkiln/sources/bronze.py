@@ -9,12 +9,14 @@ needs neither a sort by partition nor a staging rename.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starkiln.schema import SALES_SCHEMA
-from starkiln.sources.tables import list_folders, path_exists
+from starkiln.sources.tables import first_file, list_folders, path_exists
 
 BATCH_COLUMN = "batch"
 FIRST_BATCH = "initial"
@@ -34,6 +36,12 @@ def write_batch(df: DataFrame, bronze_path: str, label: str) -> None:
     )
 
 
+def replace_batches(df: DataFrame, bronze_path: str) -> None:
+    """Replace every batch that ``df``, which has the batch column, holds rows of."""
+    (df.hint("rebalance", BATCH_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("compression", "snappy").partitionBy(BATCH_COLUMN).parquet(bronze_path))
+
+
 def batch_path(bronze_path: str, label: str) -> str:
     return f"{bronze_path}/{BATCH_COLUMN}={label}"
 
@@ -52,3 +60,15 @@ def batch_labels(spark: SparkSession, bronze_path: str) -> list[str]:
     """Labels of the landed batches, from the folder layout (no data is read)."""
     prefix = f"{BATCH_COLUMN}="
     return [n[len(prefix):] for n in list_folders(spark, bronze_path) if n.startswith(prefix)]
+
+
+def next_late_batch(spark: SparkSession, bronze_path: str) -> str:
+    """Label for the next batch of late rows."""
+    earlier = [label for label in batch_labels(spark, bronze_path) if label.startswith(LATE_BATCH)]
+    return f"{LATE_BATCH}{len(earlier):06d}"
+
+
+def write_ids(spark: SparkSession, bronze_path: str) -> dict[str, str]:
+    """Per batch, the id that its files carry in their names; each write of a batch has its own."""
+    files = {label: first_file(spark, batch_path(bronze_path, label), "part-") for label in batch_labels(spark, bronze_path)}
+    return {label: re.sub(r"^part-\d+-|[-.]c\d+.*$", "", file) for label, file in files.items() if file}

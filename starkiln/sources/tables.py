@@ -76,6 +76,17 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def first_file(spark: SparkSession, path: str, prefix: str) -> str | None:
+    """Name of some file in ``path`` that starts with ``prefix``."""
+    fs, hpath = _hadoop_fs(spark, path)
+    files = fs.listStatusIterator(hpath)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if name.startswith(prefix):
+            return name
+    return None
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create (or replace) a small text file through the cluster's file system."""
     fs, hpath = _hadoop_fs(spark, path)
