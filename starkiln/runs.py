@@ -9,12 +9,14 @@ shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.operators.dimensions import scd1_dimension
 from starkiln.operators.watermark import cursor_table, high_watermark
-from starkiln.plans import activity, approx, audits, cleaning, dated_star, insights, jobs, prices, quality, reports, segments, silver, star
+from starkiln.plans import activity, approx, audits, cleaning, dated_star, insights, jobs, prices, quality, reports, repurchase, segments, silver, star
 from starkiln.schema import DIM_DEALER, FACT_SALES, SALES_COLUMNS
 from starkiln.sources import bronze, csv_lines
 from starkiln.sources.files import sql_over_files
@@ -408,3 +410,8 @@ def rolling_active_dealers(spark, source_dir):
     """Store daily summaries of active dealers, then each branch's last twelve months from them."""
     wh = Warehouse.scratch(spark, "activity")
     return activity.rolling_active_dealers(activity.add_sales(wh, _src(spark, source_dir).car_sales))
+
+
+def dealer_repurchase_forecast(spark, source_dir):
+    """Each dealer's chance, as of June 2024, to buy again by the end of the year, and whether it did."""
+    return repurchase.repurchase_forecast(_src(spark, source_dir).car_sales, datetime.date(2024, 6, 30))
