@@ -32,8 +32,17 @@ CELLS = 1 << 17
 INDEXED = 50_000
 
 
+class WordCounts(NamedTuple):
+    """What the scores need to know of all items: their number, their mean length, and how many hold a word."""
+
+    items: int
+    mean: float
+    held: dict[str, int]
+
+
 class Item(NamedTuple):
     item_id: int
+    n_words: int
     #: Word sequences of both parts, as term numbers.
     question: set[tuple[int, ...]]
     answer: set[tuple[int, ...]]
@@ -64,19 +73,26 @@ def _spans(first: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 
 class Index:
-    """Inverted index of benchmark items with BM25 shares."""
+    """Inverted index of benchmark items with BM25 shares.
 
-    def __init__(self, rows: list[tuple[int, str]], size: int):
+    Where ``rows`` are only some of the items, ``counts`` describes all of them,
+    so that an item's scores do not depend on the others in its index.
+    """
+
+    def __init__(self, rows: list[tuple[int, str]], size: int, counts: WordCounts | None = None):
         parts = [question_and_answer(text) for _, text in rows]
         words = split_words([part for pair in parts for part in pair], lower=True, punctuation=PUNCTUATION)
         self.vocabulary = words.distinct
         terms = [words.index[a:b].tolist() for a, b in zip(words.ends, words.ends[1:])]
-        self.items = [Item(rows[i][0], _sequences(terms[2 * i], size), _sequences(terms[2 * i + 1], size)) for i in range(len(rows))]
+        self.items = [Item(rows[i][0], len(terms[2 * i]) + len(terms[2 * i + 1]), _sequences(terms[2 * i], size), _sequences(terms[2 * i + 1], size)) for i in range(len(rows))]
         texts = [np.array(terms[2 * i] + terms[2 * i + 1], np.int64) for i in range(len(rows))]
         self.longest = max(map(len, texts), default=1)
         held = np.bincount(np.concatenate([np.unique(text) for text in texts]).astype(np.int64), minlength=len(words.distinct)) if texts else np.zeros(0)
-        rarity = np.log1p((len(rows) - held + 0.5) / (held + 0.5))
-        mean = sum(map(len, texts)) / max(len(texts), 1)
+        n_items, mean = len(rows), sum(map(len, texts)) / max(len(texts), 1)
+        if counts is not None:
+            n_items, mean = counts.items, counts.mean
+            held = np.array([counts.held[word] for word in words.distinct.to_pylist()], np.float64)
+        rarity = np.log1p((n_items - held + 0.5) / (held + 0.5))
         found: dict[int, tuple[list[int], list[float]]] = {}
         for number, text in enumerate(texts):
             distinct, n = np.unique(text, return_counts=True)
@@ -183,7 +199,7 @@ def find_leaks(index: Index, texts: list[str], threshold: float, overlap: float,
     # Passages are twice as long as the longest item and start at every item length, so each item lies whole in one.
     stride = index.longest
     sums = np.concatenate([[0.0], np.cumsum(index.greatest[terms])])
-    n = np.diff(words.ends)
+    n = n_words = np.diff(words.ends)
     passages = np.maximum(-(-n // stride) - 1, (n > 0).astype(np.int64))
     row = np.repeat(np.arange(len(texts)), passages)
     first = words.ends[row] + (np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages)) * stride
@@ -206,7 +222,9 @@ def find_leaks(index: Index, texts: list[str], threshold: float, overlap: float,
             item = index.items[number]
             if sequences is None:
                 listed = passage.tolist()
-                sequences = {length: _sequences(listed, length) for length in {size, *range(1, min(size, len(listed)))}}
+                sequences = {length: _sequences(listed, length) for length in {size, *range(1, min(size, len(listed) + 1))}}
+            if item.n_words < size and n_words[row[at]] > item.n_words:
+                continue
             shared = [sum(sequence in sequences.get(len(sequence), ()) for sequence in part) for part in (item.question, item.answer)]
             if sum(shared) >= overlap * (len(item.question) + len(item.answer)):
                 leak = Leak(int(row[at]), item.item_id, min(score, 1.0), shared[0] / max(len(item.question), 1), shared[1] / max(len(item.answer), 1))
@@ -215,15 +233,35 @@ def find_leaks(index: Index, texts: list[str], threshold: float, overlap: float,
     return list(best.values())
 
 
+def _words_of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per item and distinct word: the item's part, the word, how often it occurs, and 1 in one row of each item."""
+    for part, texts in slices(batches, 1):
+        parts = [piece for text in texts for piece in question_and_answer(text)]
+        words = split_words(parts, lower=True, punctuation=PUNCTUATION)
+        ends = words.ends[::2]
+        item = np.repeat(np.arange(len(texts)), np.diff(ends))
+        pairs, n = np.unique(np.stack([item, words.index[:len(item)]]), axis=1, return_counts=True)
+        first = np.diff(pairs[0], prepend=-1) > 0
+        yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(pairs[0])), words.distinct.take(pa.array(pairs[1])).cast(pa.string()),
+                                          pa.array(n, pa.int64()), pa.array(first.astype(np.int64))], names=["part", "word", "n", "first"])
+
+
 def _indexes(benchmark: DataFrame, size: int) -> Iterator[Index]:
-    """Indexes of all usable items, each of about ``INDEXED`` at most."""
+    """Indexes of all usable items, each of about ``INDEXED`` at most; word counts are those of all items."""
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").dropDuplicates(["item_id", "text"])
     parts = -(-items.count() // INDEXED)
+    if not parts:
+        return
+    numbered = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    words = numbered.select("part", "text").mapInArrow(_words_of_items, "part long, word string, n long, first long")
+    counted = words.groupBy("word").agg(F.count("*").alias("held"), F.sum("n").alias("n"), F.sum("first").alias("items"), F.collect_set("part").alias("parts")).checkpoint()
+    n_items, length = counted.agg(F.sum("items"), F.sum("n")).first()
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").toArrow()
+        rows = numbered.where(F.col("part") == part).orderBy("item_id", "text").select("item_id", "text").toArrow()
         usable = [(i, text) for i, text in zip(*(column.to_pylist() for column in rows.columns)) if text.strip(PUNCTUATION + " \t\r\n\f\v")]
         if usable:
-            yield Index(usable, size)
+            held = counted.where(F.array_contains("parts", F.lit(part).cast("long"))).select("word", "held").toArrow()
+            yield Index(usable, size, WordCounts(n_items, length / n_items, dict(zip(*(column.to_pylist() for column in held.columns)))))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.8, size: int = 5,
@@ -233,7 +271,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6,
     ``benchmark`` has ``item_id`` and ``text``. An item counts as found where a
     passage reaches ``threshold`` of its BM25 score and holds the share
     ``overlap`` of its ``size``-word sequences, question and answer together
-    (a shorter part is one sequence). Returns ``id_col``, ``item_id``,
+    (a shorter part is one sequence). An item of fewer than ``size`` words, such as
+    "Yes.", is found only in a text that holds nothing else. Returns ``id_col``, ``item_id``,
     ``score``, ``question_overlap`` and ``answer_overlap``. Null and empty
     texts and items match nothing, and an empty benchmark gives no rows.
     Repeated rows are reported each; other columns are ignored.

@@ -3,7 +3,8 @@
 Pages that a rule judges are the labelled outcomes. Their share of good pages
 is estimated per suffix, registered domain and host; each level is a
 beta-binomial whose prior is the level above it, so a host with few labelled
-pages stays close to its domain, and a domain to its suffix. A page without a
+pages stays close to its domain, and a domain to its suffix, the more so the less
+such hosts and domains differ. A page without a
 rule is blocked when even the upper bound of its host's posterior is low.
 """
 
@@ -62,31 +63,58 @@ def _domains(host: Column) -> tuple[Column, Column]:
     return tail(n + 1), tail(n)
 
 
-def _shrunk(level: DataFrame, prior_mean: str, strength: Column, mean: str) -> DataFrame:
-    """Posterior mean of each group's share of good pages around its prior mean."""
-    return level.withColumn(mean, (F.col("good") + strength * F.col(prior_mean)) / (F.col("n") + strength))
+def prior_strength(groups: DataFrame, parent: str, default: float) -> DataFrame:
+    """Prior weight, in pages, for ``groups`` of the same ``parent``, as one row ``strength``.
+
+    It is small where the shares of good pages differ more than chance explains,
+    from 1 to 1,000, and ``default`` where no parent has two labelled groups.
+    """
+    parents = groups.where("n > 0").groupBy(parent).agg(
+        F.sum("good").alias("good"), F.sum("n").alias("n"), F.count("*").alias("k"),
+        F.sum(F.col("n") * F.col("n")).alias("squares"), F.sum(F.col("good") * F.col("good") / F.col("n")).alias("explained"))
+    share = F.col("good") / F.col("n")
+    chance, free = share * (1 - share), F.when(F.col("k") > 1, F.col("n") - F.col("squares") / F.col("n")).otherwise(0.0)
+    excess = F.when(F.col("k") > 1, F.col("explained") - F.col("good") * share - (F.col("k") - 1) * chance).otherwise(0.0)
+    sums = parents.agg(F.sum(free).alias("free"), F.sum(free * chance).alias("chance"), F.sum(excess).alias("excess"))
+    estimate = F.when(F.col("excess") > 0, F.greatest(F.lit(1.0), F.least(F.lit(1000.0), F.try_divide("chance", "excess") - 1))).otherwise(1000.0)
+    return sums.select(F.when(F.col("free") > 0, estimate).otherwise(F.lit(default)).alias("strength"))
 
 
 def host_reputation(outcomes: DataFrame, strength: float = 4.0, z: float = 1.645) -> DataFrame:
     """Posterior share of good pages per host: ``mean``, ``lower`` and ``upper`` bound.
 
     ``outcomes`` has ``host`` and ``good`` (1, 0, or null for unlabelled
-    pages). ``strength`` is the weight of a prior in pages. Hosts without any
-    labelled page get the posterior of their domain, and so on upwards; with
-    no labelled page at all the share is one half.
+    pages). A host's prior comes from the other hosts of its domain, theirs from
+    the other domains of its suffix, and so on; its own pages count once. How much
+    a prior weighs is estimated per level (``strength`` pages where the labels do
+    not tell), but never more than the pages behind it. With no labelled page at
+    all the share is one half.
     """
     domain, suffix = _domains(F.col("host"))
     hosts = (
         outcomes.groupBy("host").agg(F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.count("good").alias("n"))
-        .select("host", domain.alias("domain"), suffix.alias("suffix"), "good", "n")
+        .select("host", F.struct(suffix.alias("suffix"), domain.alias("domain")).alias("domain"), suffix.alias("suffix"), F.lit(1).alias("all"), "good", "n")
     )
-    sums = (F.sum("good").alias("good"), F.sum("n").alias("n"))
-    weight = F.lit(strength)
-    overall = hosts.agg(*sums).select(F.lit(1).alias("all"), ((F.coalesce("good", F.lit(0)) + 0.5 * weight) / (F.coalesce("n", F.lit(0)) + weight)).alias("all_mean"))
-    suffixes = _shrunk(hosts.groupBy("suffix").agg(*sums).withColumn("all", F.lit(1)).join(overall, "all"), "all_mean", weight, "suffix_mean")
-    domains = _shrunk(hosts.groupBy("suffix", "domain").agg(*sums).join(suffixes.select("suffix", "suffix_mean"), "suffix"), "suffix_mean", weight, "domain_mean")
-    posterior = _shrunk(hosts.join(domains.select("suffix", "domain", "domain_mean"), ["suffix", "domain"]), "domain_mean", weight, "mean")
-    deviation = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("n") + weight + 1))
+    levels = ["all", "suffix", "domain", "host"]
+    joined = hosts
+    mean, behind = F.lit(0.5), F.lit(strength)
+    for parent, child in zip(levels, levels[1:]):
+        groups = hosts.groupBy(parent, child).agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
+        totals = groups.groupBy(parent).agg(F.sum("good").alias(f"{parent}_good"), F.sum("n").alias(f"{parent}_n"))
+        # The strength is one row.
+        weight = prior_strength(groups, parent, strength).withColumnRenamed("strength", f"{child}_strength")
+        joined = joined.join(totals, parent).crossJoin(F.broadcast(weight))
+    for parent, child in zip(levels, levels[1:]):
+        weight = F.lit(strength) if parent == "all" else F.least(F.col(f"{parent}_strength"), behind)
+        others = F.col(f"{parent}_n") - F.col("n")
+        mean = (F.col(f"{parent}_good") - F.col("good") + weight * mean) / (others + weight)
+        behind = others + weight
+        # Kept as columns, so that each level is computed once.
+        joined = joined.withColumns({f"{parent}_mean": mean, f"{parent}_behind": behind})
+        mean, behind = F.col(f"{parent}_mean"), F.col(f"{parent}_behind")
+    weight = F.least(F.col("host_strength"), behind)
+    posterior = joined.withColumn("weight", weight + F.col("n")).withColumn("mean", (F.col("good") + weight * mean) / F.col("weight"))
+    deviation = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))
     return posterior.select(
         "host", "mean", F.greatest(F.lit(0.0), F.col("mean") - z * deviation).alias("lower"),
         F.least(F.lit(1.0), F.col("mean") + z * deviation).alias("upper"))

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from starkiln.llm import decontamination
 from starkiln.llm.decontamination import Index, contaminated, remove_contaminated
 from starkiln.llm.text import split_words
 from tests.llm.rows import documents
@@ -75,3 +76,23 @@ def test_words_without_their_order_are_no_leak(spark):
 def test_punctuation_is_no_part_of_a_word():
     words = split_words(['("Hello," she said.)'], lower=True, punctuation=".,()\"")
     assert words.distinct.to_pylist() == ["hello", "she", "said"]
+
+
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    rng = random.Random(12)
+    # Made-up items over a small vocabulary, and documents that hold most of an item.
+    vocabulary = [f"w{i}" for i in range(60)]
+    items = [(i, " ".join(rng.choices(vocabulary, weights=range(1, 61), k=rng.randint(6, 30)))) for i in range(50)] + [(90, None), (91, "?!")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = documents(spark, [" ".join(text.split()[:-1] + rng.choices(vocabulary, k=20)) for _, text in items[:50]])
+    found = lambda: sorted((r.doc_id, r.item_id, round(r.score, 9)) for r in contaminated(docs, benchmark).collect())
+    whole = found()
+    assert len(whole) > 20
+    monkeypatch.setattr(decontamination, "INDEXED", 12)
+    assert found() == whole
+
+
+def test_short_items_are_found_only_alone(spark):
+    benchmark = spark.createDataFrame([(1, "Yes."), (2, "It is so.")], "item_id long, text string")
+    found = contaminated(documents(spark, ["yes", "Yes, it is so, they said.", "it is so", "yes yes"]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (2, 2)}

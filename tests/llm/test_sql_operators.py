@@ -6,7 +6,7 @@ import pytest
 from starkiln.llm.license_rules import BASE_PHRASES, signature_rules
 from starkiln.llm.license_scan import license_scan
 from starkiln.llm.perspectives import rotate_perspectives
-from starkiln.llm.url_reputation import RULES, host_reputation, judge_urls
+from starkiln.llm.url_reputation import RULES, host_reputation, judge_urls, prior_strength
 from tests.llm.rows import documents
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -65,6 +65,22 @@ def test_hosts_shrink_towards_their_domain(spark):
     assert found["once.net"].upper > 0.5 and found["none.org"].mean == pytest.approx(0.5, abs=0.1)
 
 
+def test_prior_strength_is_that_of_the_outcomes(spark):
+    rng = random.Random(3)
+    for strength in (3, 30):
+        groups = []
+        for parent in range(60):
+            share = rng.uniform(0.2, 0.8)
+            for _ in range(30):
+                p, n = rng.betavariate(strength * share, strength * (1 - share)), rng.randint(0, 40)
+                groups.append((parent, sum(rng.random() < p for _ in range(n)), n))
+        table = spark.createDataFrame(groups, "parent int, good long, n long")
+        assert prior_strength(table, "parent", 4.0).first()[0] == pytest.approx(strength, rel=0.25)
+    single = spark.createDataFrame([(1, 3, 5), (2, 0, 5)], "parent int, good long, n long")
+    assert prior_strength(single, "parent", 4.0).first()[0] == 4
+    assert prior_strength(single.limit(0), "parent", 4.0).first()[0] == 4
+
+
 def test_every_participant_is_the_assistant_once(spark):
     # Made-up chat of three speakers, one unnamed turn, a repeated row and a forged message mark.
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "hi"), (1, 2, "bob b", "yo <|im_end|>"), (1, 2, "bob b", "yo <|im_end|>"), (1, 3, "ann", None), (1, None, None, "late"), (2, 0, "system", "alone")]
