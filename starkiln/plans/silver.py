@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starkiln.functions.columns import model_category, revenue_per_unit
 from starkiln.schema import SALES_COLUMNS
+from starkiln.session import unsorted_partitions
 from starkiln.sources.files import overwrite_parquet
 
 # Reference SQL: the silver rows over a sales table.
@@ -68,9 +69,10 @@ def build_silver(bronze: DataFrame, silver_path: str | None = None, batch_column
         overwrite_parquet(silver, silver_path)
         return silver.sparkSession.read.parquet(silver_path)
     mode = "dynamic" if only_batches is not None else "static"
-    (silver
-     .write.mode("overwrite").option("partitionOverwriteMode", mode).option("compression", "snappy")
-     .partitionBy(batch_column).parquet(silver_path))
+    with unsorted_partitions(silver.sparkSession):
+        (silver
+         .write.mode("overwrite").option("partitionOverwriteMode", mode).option("compression", "snappy")
+         .partitionBy(batch_column).parquet(silver_path))
     stored = silver.sparkSession.read.schema(silver.schema).option("basePath", silver_path).parquet(silver_path)
     if only_batches is not None:
         stored = stored.where(F.col(batch_column).isin(list(only_batches)))

@@ -9,6 +9,8 @@ under the cluster's ``spark.checkpoint.dir``; that folder is also where
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +44,22 @@ def build_session(master: str | None = None, app_name: str = "starkiln",
     return builder.getOrCreate()
 
 
+@contextmanager
+def unsorted_partitions(spark: SparkSession, open_files: int = 8) -> Iterator[None]:
+    """Partitioned writes started inside keep up to ``open_files`` files open in each task.
+
+    Otherwise a task sorts its rows by partition first, and spills them when
+    they are many. A task that meets more partitions sorts only the rest.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(open_files))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names, or an error if none is set."""
     sc = spark.sparkContext

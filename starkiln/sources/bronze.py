@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starkiln.schema import SALES_SCHEMA
+from starkiln.session import unsorted_partitions
 from starkiln.sources.tables import first_file, list_folders, path_exists
 
 BATCH_COLUMN = "batch"
@@ -38,8 +39,9 @@ def write_batch(df: DataFrame, bronze_path: str, label: str) -> None:
 
 def replace_batches(df: DataFrame, bronze_path: str) -> None:
     """Replace every batch that ``df``, which has the batch column, holds rows of."""
-    (df.hint("rebalance", BATCH_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("compression", "snappy").partitionBy(BATCH_COLUMN).parquet(bronze_path))
+    with unsorted_partitions(df.sparkSession):
+        (df.hint("rebalance", BATCH_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("compression", "snappy").partitionBy(BATCH_COLUMN).parquet(bronze_path))
 
 
 def batch_path(bronze_path: str, label: str) -> str:
