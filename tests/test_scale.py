@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrameWriter
 
+from starkiln.operators.members import latest_members
 from starkiln.plans import jobs
-from starkiln.schema import SALES_SCHEMA
+from starkiln.schema import DIM_DEALER, SALES_SCHEMA
 from starkiln.sources.tables import Warehouse
 
 
@@ -30,3 +31,13 @@ def test_silver_is_written_without_a_sort_by_batch(spark, monkeypatch):
     assert jobs.rebuild_silver(wh).count() == 1
     assert seen and min(seen) > 0
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
+def test_latest_names_are_found_without_sorting_all_rows(spark):
+    sales = _sales(spark, ("D1", "DT20240102", "new"), ("D1", "DT20240101", "old"), ("D1", None, "zz"), ("D2", "DT202401", "a"),
+                   ("D2", "DT20240101", "b"), ("D2", "DT2024010", "c"), ("D3", None, "x"), ("D3", None, None), ("D4", "DT20240101", "p"),
+                   ("D4", "DT20240101", "q"), ("D5", "DT00000001", "low"), ("D5", "", "empty"), ("D6", "dt20240101", "small"), ("D6", "DT20250101", "great"))
+    found = latest_members(sales, DIM_DEALER)
+    assert {tuple(r) for r in found.collect()} == {("D1", "new"), ("D2", "b"), ("D3", "x"), ("D4", "q"), ("D5", "low"), ("D6", "small")}
+    steps = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Aggregate(" in line]
+    assert "HashAggregate(" in steps[-1]  # the step next to the scan
