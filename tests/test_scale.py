@@ -6,6 +6,7 @@ from starkiln.operators.members import latest_members
 from starkiln.plans import jobs
 from starkiln.schema import DIM_DEALER, SALES_SCHEMA
 from starkiln.sources.tables import Warehouse
+from tests.test_incremental import _files
 
 
 def _sale(dealer, day, name="N", revenue=10):
@@ -41,3 +42,14 @@ def test_latest_names_are_found_without_sorting_all_rows(spark):
     assert {tuple(r) for r in found.collect()} == {("D1", "new"), ("D2", "b"), ("D3", "x"), ("D4", "q"), ("D5", "low"), ("D6", "small")}
     steps = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Aggregate(" in line]
     assert "HashAggregate(" in steps[-1]  # the step next to the scan
+
+
+def test_a_refresh_leaves_silver_of_earlier_batches_alone(spark):
+    first, second = [("D1", "DT20240101", "old"), ("D2", "DT20240101"), ("D2", "DT20240101")], [("D1", "DT20240201", "new"), ("D3", "DT20240201")]
+    wh, once = Warehouse.scratch(spark, "grown"), Warehouse.scratch(spark, "once")
+    jobs.refresh_warehouse(wh, _sales(spark, *first))
+    before = _files(spark, f"{wh.silver_path}/batch=initial")
+    jobs.refresh_warehouse(wh, _sales(spark, *first, *second))
+    jobs.refresh_warehouse(once, _sales(spark, *first, *second))
+    assert _files(spark, f"{wh.silver_path}/batch=initial") == before
+    assert sorted(jobs.fact_with_natural_ids(wh, attributes=True).collect()) == sorted(jobs.fact_with_natural_ids(once, attributes=True).collect())
