@@ -79,12 +79,19 @@ REPEATED_SALES_ROWS_SQL = (
 )
 
 
+def count_copies(sales: DataFrame, name: str = "copies") -> DataFrame:
+    """Distinct sales rows (null equal to null) with their number of copies in column ``name``.
+
+    Few rows repeat, so a count before the shuffle would only hold, and spill,
+    nearly every row of an input split. Rows are dealt out first and each task
+    counts its share.
+    """
+    return sales.select(*SALES_COLUMNS).repartition(*SALES_COLUMNS).groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias(name))
+
+
 def repeated_sales_rows(sales: DataFrame) -> DataFrame:
     """Distinct rows that occur more than once (null equal to null), with their copies."""
-    return (
-        sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    return count_copies(sales).where(F.col("copies") >= 2)
 
 
 FACT_IDS = ("Branch_ID", "Dealer_ID", "Model_ID", "Date_ID")
@@ -106,7 +113,7 @@ def fact_key_collisions(sales: DataFrame) -> DataFrame:
     second aggregation then counts lines, distinct rows and revenue from
     those, so no distinct-count expansion is needed.
     """
-    distinct_rows = sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    distinct_rows = count_copies(sales, "n")
     return (
         distinct_rows.groupBy(*FACT_IDS)
         .agg(F.sum("n").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"),

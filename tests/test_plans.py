@@ -1,7 +1,8 @@
 """Physical plans: pushed-down bounds, pruned columns, no Python in the hot paths."""
 
 from starkiln.operators.watermark import slice_rows
-from starkiln.plans import reports, silver
+from starkiln.plans import quality, reports, silver
+from starkiln.schema import SALES_SCHEMA
 from starkiln.sources.tables import SourceTables
 from starkiln import runs
 
@@ -31,3 +32,9 @@ def test_no_python_in_reports_and_loads(spark, small):
                runs.resolve_star_keys, runs.csv_scan, runs.orphan_members_report):
         plan = _plan(fn(spark, small))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, fn.__name__
+
+
+def test_copies_are_counted_after_rows_are_dealt_out(spark):
+    sales = spark.createDataFrame([("B1", "D1", "M-1", 10, 2, "DT20240305", 5, 3, 2024, "North", "Ann")] * 2, SALES_SCHEMA)
+    plan = _plan(quality.repeated_sales_rows(sales))
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")
