@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.plans.quality import nfc
+from starkiln.plans.quality import count_copies, nfc
 from starkiln.plans.silver import enrich
 from starkiln.schema import SALES_COLUMNS
 from starkiln.sources.tables import Warehouse
@@ -52,7 +52,7 @@ def clean_sales(sales: DataFrame) -> DataFrame:
     """
     dated = sales.select(*SALES_COLUMNS).withColumn("Date_ID", usable_date_id()).where(F.col("Date_ID").isNotNull())
     named = dated.withColumns({name: nfc(F.trim(F.col(name))) for name in ("BranchName", "DealerName")})
-    return named.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return count_copies(named)
 
 
 def clean_silver(wh: Warehouse, sales: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -23,3 +23,8 @@ def test_days_names_copies_and_quarantine(spark):
     assert sorted(map(repr, map(tuple, quarantined.collect()))) == sorted(map(repr, rows[9:]))
     again = clean_sales(clean)
     assert sorted(map(tuple, again.select(*SALES_COLUMNS).collect())) == sorted(map(tuple, clean.select(*SALES_COLUMNS).collect()))
+
+
+def test_copies_are_counted_after_rows_are_dealt_out(spark):
+    plan = clean_sales(spark.createDataFrame([row("DT20240305")], SALES_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")
