@@ -53,3 +53,12 @@ def test_a_refresh_leaves_silver_of_earlier_batches_alone(spark):
     jobs.refresh_warehouse(once, _sales(spark, *first, *second))
     assert _files(spark, f"{wh.silver_path}/batch=initial") == before
     assert sorted(jobs.fact_with_natural_ids(wh, attributes=True).collect()) == sorted(jobs.fact_with_natural_ids(once, attributes=True).collect())
+
+
+def test_a_merge_writes_the_rows_of_its_partitions_once(spark, monkeypatch):
+    wh, seen, write = Warehouse.scratch(spark, "merged"), [], DataFrameWriter.parquet
+    jobs.refresh_warehouse(wh, _sales(spark, ("D1", "DT20240101")), incremental=True)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *args, **kwargs: seen.append(path) or write(self, path, *args, **kwargs))
+    jobs.refresh_warehouse(wh, _sales(spark, ("D1", "DT20240101"), ("D2", "DT20240102"), ("D2", "DT20240102")), incremental=True)
+    assert len([path for path in seen if "/fact_sales" in path]) == 1
+    assert sorted(r.Revenue for r in wh.read("fact_sales").collect()) == [10, 20]
